@@ -93,3 +93,9 @@ def corpus_summary(spark: SparkSession, root: str) -> DataFrame:
     """Summary report: one nested row per corpus."""
     return R.corpus_summary(T.games(spark, root), T.plies(spark, root),
                             T.corpus_specs(spark, root))
+
+
+def store_corpus_summary(spark: SparkSession, root: str, dest: str) -> None:
+    """Store one summary row per corpus under ``dest/summary``; a rerun replaces it."""
+    from kibitz.sources.sinks import write_report
+    write_report(corpus_summary(spark, root), dest, "summary")
