@@ -17,8 +17,9 @@ def _c(c) -> Column:
 
 def normalize_fen(fen) -> Column:
     """A position's identity: its first four FEN fields (placement, side, castling,
-    en passant), without the two move counters."""
-    return F.array_join(F.slice(F.regexp_extract_all(_c(fen), F.lit(r"(\S+)"), 1), 1, 4), " ")
+    en passant) joined by single spaces, without the two move counters."""
+    head = F.regexp_extract(_c(fen), r"^\s*(\S+(?:\s+\S+){0,3})", 1)
+    return F.regexp_replace(head, r"\s+", " ")
 
 
 def placement(fen) -> Column:
@@ -27,7 +28,8 @@ def placement(fen) -> Column:
 
 
 def _count(board: Column, letter: str) -> Column:
-    return F.length(board) - F.length(F.regexp_replace(board, letter, ""))
+    # translate() drops the letter with a plain character scan, much cheaper than a regex.
+    return F.length(board) - F.length(F.translate(board, letter, ""))
 
 
 def piece_count(fen) -> Column:
@@ -41,8 +43,9 @@ def is_endgame(fen) -> Column:
 
 def _side(board: Column, white: bool):
     letters = [(p if white else p.lower(), p, w) for p, w in PIECE_WEIGHTS]
-    text = F.concat(F.lit("K"), *[F.repeat(F.lit(p), _count(board, l)) for l, p, _ in letters])
-    weight = sum((_count(board, l) * w for l, _, w in letters), F.lit(0))
+    counts = [(_count(board, l), p, w) for l, p, w in letters]
+    text = F.concat(F.lit("K"), *[F.repeat(F.lit(p), n) for n, p, _ in counts])
+    weight = sum((n * w for n, _, w in counts), F.lit(0))
     return text, weight
 
 
@@ -56,13 +59,16 @@ def stronger_is_white(fen) -> Column:
 
 def material_signature(fen) -> Column:
     """'<stronger>v<weaker>', each side 'K' plus its pieces in QRBNP order
-    (e.g. KRPvKR); on equal weight the smaller side string comes first."""
+    (e.g. KRPvKR); on equal weight the smaller side string comes first.
+
+    Both sides are put in an array of (minus weight, text) and sorted, so each
+    side's text and weight is computed once per row."""
     board = placement(fen)
     ws, ww = _side(board, True)
     bs, bw = _side(board, False)
-    first = F.when(ww > bw, ws).when(bw > ww, bs).otherwise(F.least(ws, bs))
-    second = F.when(ww > bw, bs).when(bw > ww, ws).otherwise(F.greatest(ws, bs))
-    return F.concat(first, F.lit("v"), second)
+    pair = F.sort_array(F.array(F.struct((-ww).alias("w"), ws.alias("s")),
+                                F.struct((-bw).alias("w"), bs.alias("s"))))
+    return F.concat(pair[0]["s"], F.lit("v"), pair[1]["s"])
 
 
 def endgame_signature(fen) -> Column:

@@ -17,16 +17,31 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer input splits than cores.
+
+    A table stored as a few large row groups scans in a few tasks, and the
+    per-row parsing that follows the scan would run on those tasks alone.  A
+    round-robin repartition fixes that; filters and column pruning still reach
+    the scan below it.  Tables with at least as many splits as cores (any
+    table at cluster scale) are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def games(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "parsed_games")
 
 
 def plies(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "parsed_plies")
+    return spread(read_table(spark, root, "parsed_plies"))
 
 
 def pgn_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "pgn_lines")
+    return spread(read_table(spark, root, "pgn_lines"))
 
 
 def corpus_specs(spark: SparkSession, root: str) -> DataFrame:
