@@ -40,8 +40,12 @@ def endgames_reached(spark: SparkSession, root: str) -> DataFrame:
 
 
 def position_frequency(spark: SparkSession, root: str) -> DataFrame:
-    """Positions report with book depth 0 and minimum reach 1."""
-    return R.sort_positions(R.position_frequency(T.games(spark, root), T.plies(spark, root)))
+    """Positions report with book depth 0 and minimum reach 1.
+
+    The report has about one row per distinct position, so it is returned
+    unsorted; :func:`kibitz.operators.reports.sort_positions` orders it, and
+    a caller wanting the most reached positions takes a top-k from it."""
+    return R.position_frequency(T.games(spark, root), T.plies(spark, root))
 
 
 def positions_reached(spark: SparkSession, root: str) -> DataFrame:
@@ -50,8 +54,9 @@ def positions_reached(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tricky_positions(spark: SparkSession, root: str) -> DataFrame:
-    """Tricky-positions report with minimum support 1."""
-    return R.sort_tricky(R.tricky_positions(T.plies(spark, root), T.games(spark, root)))
+    """Tricky-positions report with minimum support 1 (unsorted, like the
+    positions report; see :func:`kibitz.operators.reports.sort_tricky`)."""
+    return R.tricky_positions(T.plies(spark, root), T.games(spark, root))
 
 
 def top_tricky_positions(spark: SparkSession, root: str) -> DataFrame:
