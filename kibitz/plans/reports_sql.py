@@ -211,3 +211,20 @@ SELECT corpus_id,
   count(*)::BIGINT AS game_count
 FROM gg GROUP BY ALL
 """
+
+CORPUS_SUMMARY_SQL = f"""
+WITH t AS ({CORPUS_TOTALS_SQL}),
+rd AS ({RATING_DISTRIBUTION_SQL}),
+tm AS ({TERMINATION_MIX_SQL}),
+fm AS ({FIRST_MOVES_SQL}),
+a AS (SELECT corpus_id, list({{'key': coalesce(rating_band, ''), 'game_count': game_count}}
+        ORDER BY game_count DESC, coalesce(rating_band, '') COLLATE "C") AS items FROM rd GROUP BY ALL),
+b AS (SELECT corpus_id, list({{'key': coalesce(kind, ''), 'game_count': game_count}}
+        ORDER BY game_count DESC, coalesce(kind, '') COLLATE "C") AS items FROM tm GROUP BY ALL),
+c AS (SELECT corpus_id, list({{'key': coalesce(san, ''), 'game_count': game_count}}
+        ORDER BY game_count DESC, coalesce(san, '') COLLATE "C") AS items FROM fm GROUP BY ALL)
+SELECT t.corpus_id, t.total_games, t.date_from, t.date_to, t.draw_rate, t.avg_ply_count,
+  coalesce(a.items, []) AS rating_distribution, coalesce(b.items, []) AS termination_mix,
+  coalesce(c.items, []) AS first_moves
+FROM t LEFT JOIN a USING (corpus_id) LEFT JOIN b USING (corpus_id) LEFT JOIN c USING (corpus_id)
+"""
