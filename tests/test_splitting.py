@@ -60,3 +60,19 @@ def test_decorations(spark):
     m = split.game_texts(lines).select(F.transform(movetext.moves("lines"),
                                                    lambda x: x["san"]).alias("m")).first().m
     assert m == ["e4", "Nf6", "Qxf7#", "Nf3+"]
+
+
+def test_plain_file_read_in_blocks_keeps_line_numbers(spark, scratch_dir):
+    from kibitz.sources.archives import read_pgn_files
+    # Made-up numbered lines for the test, some ending in CR.
+    lines = [f"line {i}" + ("\r" if i % 7 == 0 else "") for i in range(1, 3001)]
+    path = os.path.join(scratch_dir, "a.pgn")
+    with open(path, "w", newline="") as fh:
+        fh.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = sorted((r.line_no, r.line) for r in read_pgn_files(spark, [path]).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == list(enumerate(lines, 1))
