@@ -44,3 +44,22 @@ def test_tricky_stream_out_of_order(spark, data_dir, scratch_dir):
                            max_files_per_trigger=1)
     got = jobs.tricky_result(spark, f"{scratch_dir}/store")
     assert rows_of_spark(got) == rows_of_spark(R.tricky_positions(plies, games))
+
+
+def test_ingest_stream_partial_files_and_redelivery(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "odd")
+    lines = T.pgn_lines(spark, root)
+    src = f"{scratch_dir}/lines"
+    # Each file arrives in two halves, in separate micro-batches.
+    half = F.col("line_no") % 2
+    lines.where(half == 0).coalesce(1).write.mode("append").parquet(src)
+    lines.where(half == 1).coalesce(1).write.mode("append").parquet(src)
+    store, ck = f"{scratch_dir}/store", f"{scratch_dir}/ck"
+    specs = T.corpus_specs(spark, root)
+    jobs.run_ingest_stream(spark, src, specs, store, ck, max_files_per_trigger=1)
+    # A file delivered again after a restart yields no duplicate games.
+    lines.limit(500).coalesce(1).write.mode("append").parquet(src)
+    jobs.run_ingest_stream(spark, src, specs, store, ck, max_files_per_trigger=1)
+    from kibitz.plans import raw
+    want = rows_of_spark(raw.ingest_corpus_games(spark, root))
+    assert rows_of_spark(jobs.ingested_games(spark, store)) == want
