@@ -89,3 +89,8 @@ def think_time_ms(prev_clock, clock, increment=None) -> Column:
 
 def is_mate_score(eval_cp) -> Column:
     return F.abs(_c(eval_cp)) >= MATE_SCORE_FLOOR
+
+
+def is_in_book(ply, book_plies: int = 12) -> Column:
+    """Whether a ply lies within the opening book depth."""
+    return _c(ply) <= book_plies

@@ -163,21 +163,33 @@ def _by_ply(*partition: str):
 
 def loss_rows(plies: DataFrame, games: DataFrame, keep_orphans: bool = True,
               game_columns: list[str] | tuple[str, ...] = (),
-              threshold: int = res.BLUNDER_CP) -> DataFrame:
+              threshold: int = res.BLUNDER_CP, eval_cap: int | None = None,
+              adjacent_only: bool = False) -> DataFrame:
     """Retained plies (with a position and an evaluation) that have a previous
     retained ply in their game, with the mover's centipawn loss.
 
     ``prev_eval`` is the evaluation of the game's previous retained ply and
     ``prev_clock`` the clock of the same side's previous retained ply.  Both
     windows are keyed by game, the same key as the join before them, so they
-    add sorts but no shuffle.
+    add sorts but no shuffle.  ``eval_cap`` clips evaluations (mate scores
+    included) to +/- the cap before the loss is taken; ``adjacent_only``
+    keeps a previous evaluation only when it belongs to the immediately
+    preceding ply.
     """
     p = plies.where(F.col("fen_before").isNotNull() & F.col("eval_cp").isNotNull())
     rows = keyed_plies(p, games, keep_orphans, game_columns)
     rows = (rows.withColumn("prev_eval", F.lag("eval_cp").over(_by_ply(*KEY)))
+            .withColumn("_prev_ply", F.lag("ply").over(_by_ply(*KEY)))
             .withColumn("prev_clock", F.lag("clock_ms").over(_by_ply(*KEY, "side"))))
+    if adjacent_only:
+        rows = rows.withColumn("prev_eval", F.when(F.col("_prev_ply") == F.col("ply") - 1,
+                                                   F.col("prev_eval")))
+    if eval_cap is not None:
+        def capped(c: str):
+            return F.least(F.greatest(F.col(c), F.lit(-eval_cap)), F.lit(eval_cap))
+        rows = rows.withColumn("prev_eval", capped("prev_eval")).withColumn("eval_cp", capped("eval_cp"))
     loss = res.cp_loss("prev_eval", "eval_cp", "side")
-    return (rows.where(F.col("prev_eval").isNotNull())
+    return (rows.where(F.col("prev_eval").isNotNull()).drop("_prev_ply")
             .withColumn("loss", loss)
             .withColumn("is_blunder", res.is_blunder("loss", threshold)))
 
@@ -190,16 +202,24 @@ def ply_centipawn_loss(plies: DataFrame, games: DataFrame) -> DataFrame:
 
 def tricky_positions(plies: DataFrame, games: DataFrame,
                      min_support: int = DEFAULT_MIN_SUPPORT,
-                     blunder_threshold_cp: int = res.BLUNDER_CP) -> DataFrame:
+                     blunder_threshold_cp: int = res.BLUNDER_CP,
+                     eval_cap: int | None = None, adjacent_only: bool = False,
+                     with_increment: bool = False) -> DataFrame:
     """Per corpus and position: moves played there, mean centipawn loss, blunder
     share and mean think time (0.0 when no clock pair exists).
 
-    Mate scores enter the loss uncapped; think time leaves out the increment,
-    and a missing current clock after a known one counts as 0 ms.
+    By default mate scores enter the loss uncapped, a previous evaluation may
+    lie across plies without one, think time leaves out the increment, and a
+    missing current clock after a known one counts as 0 ms; ``eval_cap``,
+    ``adjacent_only`` and ``with_increment`` change those choices.
     """
-    rows = loss_rows(plies, games, threshold=blunder_threshold_cp)
-    think = F.when(F.col("prev_clock").isNotNull(),
-                   F.greatest(F.lit(0), F.col("prev_clock") - F.col("clock_ms")))
+    rows = loss_rows(plies, games, threshold=blunder_threshold_cp, eval_cap=eval_cap,
+                     adjacent_only=adjacent_only,
+                     game_columns=["increment_ms"] if with_increment else ())
+    spent = F.col("prev_clock") - F.col("clock_ms")
+    if with_increment:
+        spent = spent + F.coalesce(F.col("increment_ms"), F.lit(0))
+    think = F.when(F.col("prev_clock").isNotNull(), F.greatest(F.lit(0), spent))
     return (rows.select("corpus_id", fenf.normalize_fen("fen_before").alias("normalized_fen"),
                         "loss", "is_blunder", think.alias("_think"))
             .groupBy("corpus_id", "normalized_fen")
@@ -308,3 +328,34 @@ def corpus_summary(games: DataFrame, plies: DataFrame,
         F.coalesce("rating_band_items", empty).alias("rating_distribution"),
         F.coalesce("kind_items", empty).alias("termination_mix"),
         F.coalesce("san_items", empty).alias("first_moves"))
+
+
+REPORT_NAMES = ["openings", "endgames", "positions", "tricky", "summary"]
+
+
+def analyze(games: DataFrame, plies: DataFrame, reports: str | list[str] | None = "all",
+            book_plies: int = DEFAULT_BOOK_PLIES, min_reach: int = DEFAULT_MIN_REACH,
+            min_support: int = DEFAULT_MIN_SUPPORT) -> dict[str, DataFrame]:
+    """The requested reports over one corpus's games and plies, by name, in order.
+
+    Names ignore case and spaces and repeat once; empty or 'all' means all
+    five.  An unknown name raises before any work.
+    """
+    if reports is None or isinstance(reports, str):
+        items = [r.strip().lower() for r in (reports or "").split(",")]
+    else:
+        items = [r.strip().lower() for r in reports]
+    items = list(dict.fromkeys(i for i in items if i))
+    unknown = [i for i in items if i not in REPORT_NAMES and i != "all"]
+    if unknown:
+        raise ValueError(f"unknown report: {unknown[0]}")
+    if not items or "all" in items:
+        items = REPORT_NAMES
+    build = {
+        "openings": lambda: opening_stats(games),
+        "endgames": lambda: endgame_stats(games, plies),
+        "positions": lambda: position_frequency(games, plies, book_plies, min_reach),
+        "tricky": lambda: tricky_positions(plies, games, min_support),
+        "summary": lambda: corpus_summary(games, plies),
+    }
+    return {name: build[name]() for name in items}
