@@ -53,15 +53,23 @@ def _replace(path: str):
 
 # --------------------------------------------------------------------------- games
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Drop exact repeats across micro-batches.  The deduplication state keeps a
+    16-byte digest of each row (its JSON form, nulls included) rather than the
+    whole row."""
+    digest = F.md5(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))
+    return df.withColumn("_row", digest).dropDuplicates(["_row"]).drop("_row")
+
+
 def streaming_opening_stats(games: DataFrame) -> DataFrame:
     """Openings report over a stream of games; exact repeats count once across batches."""
-    g = games.dropDuplicates().where(F.col("eco") != "")
+    g = distinct_rows(games).where(F.col("eco") != "")
     return g.groupBy("corpus_id", "eco", "opening_name").agg(*res.result_rates())
 
 
 def streaming_corpus_totals(games: DataFrame) -> DataFrame:
     """Corpus totals over a stream of games; exact repeats count once across batches."""
-    g = games.dropDuplicates()
+    g = distinct_rows(games)
     known = F.when(F.col("year_month") != "unknown", F.col("year_month"))
     a = g.groupBy("corpus_id").agg(
         F.count(F.lit(1)).alias("total_games"),
@@ -88,9 +96,23 @@ def run_game_aggregate(spark: SparkSession, source: str, out: str, checkpoint: s
 
 # --------------------------------------------------------------------------- landing
 
-def _land(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Store a micro-batch under ``path/batch_id=N``; a retried batch rewrites it."""
-    sinks._overwrite(batch.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
+
+
+
+def _land(batch: DataFrame, batch_id: int, path: str) -> list[int]:
+    """Store a micro-batch under ``path/bucket=B/batch_id=N`` (the batch must carry a
+    ``bucket`` column); a retried batch rewrites the same partitions.  Returns
+    the buckets it touched (at most GAME_BUCKETS numbers)."""
+    sinks._overwrite(batch.withColumn("batch_id", F.lit(batch_id)), path, ["bucket", "batch_id"])
+    return [r.bucket for r in batch.select("bucket").distinct().collect()]
+
+
+def _landed(spark: SparkSession, path: str, schema: T.StructType, buckets: list[int]) -> DataFrame:
+    """Landed rows of the given buckets only; the bucket filter prunes partitions,
+    so a batch reads its buckets' history, not everything landed so far."""
+    full = _with(schema, ("bucket", "integer"), ("batch_id", "long"))
+    return (spark.read.schema(full).parquet(path)
+            .where(F.col("bucket").isin(*buckets)).drop("batch_id"))
 
 
 # --------------------------------------------------------------------------- ingestion
@@ -109,11 +131,11 @@ def run_ingest_stream(spark: SparkSession, source: str, specs: DataFrame, store:
     lines = reader.parquet(source)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _land(batch, batch_id, f"{store}/landed")
+        batch = batch.withColumn("bucket", _bucket("file_name"))
+        buckets = _land(batch, batch_id, f"{store}/landed")
         files = batch.select("file_name").distinct()
-        landed = (batch.sparkSession.read.schema(_with(schemas.PGN_LINES, ("batch_id", "long")))
-                  .parquet(f"{store}/landed").drop("batch_id")
-                  .join(files, "file_name", "left_semi"))
+        landed = (_landed(batch.sparkSession, f"{store}/landed", schemas.PGN_LINES, buckets)
+                  .drop("bucket").join(files, "file_name", "left_semi"))
         kept = ing.kept_games(landed, specs)
         sinks._overwrite(kept.select(*ing.assemble.GAME_COLUMNS, "file_name"),
                          f"{store}/games", ["file_name"])
@@ -162,13 +184,11 @@ def run_tricky_stream(spark: SparkSession, source: str, games: DataFrame, store:
     plies = reader.parquet(source)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _land(batch.withColumn("bucket", _bucket()), batch_id, f"{store}/landed")
-        touched = batch.select("corpus_id", _bucket().alias("bucket")).distinct()
-        landed = (batch.sparkSession.read
-                  .schema(_with(schemas.PLIES, ("bucket", "integer"), ("batch_id", "long")))
-                  .parquet(f"{store}/landed")
-                  .join(touched, ["corpus_id", "bucket"], "left_semi")
-                  .drop("bucket", "batch_id"))
+        batch = batch.withColumn("bucket", _bucket())
+        buckets = _land(batch, batch_id, f"{store}/landed")
+        touched = batch.select("corpus_id", "bucket").distinct()
+        landed = (_landed(batch.sparkSession, f"{store}/landed", schemas.PLIES, buckets)
+                  .join(touched, ["corpus_id", "bucket"], "left_semi").drop("bucket"))
         # Landing more plies never removes a loss row of a game (the first
         # retained ply stays without a previous one, the rest keep one), so a
         # touched bucket always has output and its partition is replaced.
