@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the move- and game-level analyses."""
+"""Expected-result SQL (DuckDB dialect) for the move- and game-level analyses."""
 
 from kibitz.plans.reports_sql import _KEYS, _LOSS, _material, _nfen
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the request-driven analysis views."""
+"""Expected-result SQL (DuckDB dialect) for the request-driven analysis views."""
 
 from kibitz.plans.operations_sql import RESOLVE_REPORT_NAMES_SQL
 from kibitz.plans.reports_sql import _KEYS, _nfen

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the operational and data-quality views."""
+"""Expected-result SQL (DuckDB dialect) for the operational and data-quality views."""
 
 from kibitz.plans.reports_sql import _KEYS
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for splitting raw PGN lines into game texts."""
+"""Expected-result SQL (DuckDB dialect) for splitting raw PGN lines into game texts."""
 
 _LINES = """
 l0 AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, corpus_id,

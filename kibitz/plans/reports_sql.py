@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, over views named like the stored
+"""Expected-result SQL (DuckDB dialect) for the reports, over views named like the stored
 tables.  It states each report's result independently of the Spark plans and
 is what the tests compare those plans with.
 """

@@ -96,9 +96,6 @@ def run_game_aggregate(spark: SparkSession, source: str, out: str, checkpoint: s
 
 # --------------------------------------------------------------------------- landing
 
-
-
-
 def _land(batch: DataFrame, batch_id: int, path: str) -> list[int]:
     """Store a micro-batch under ``path/bucket=B/batch_id=N`` (the batch must carry a
     ``bucket`` column); a retried batch rewrites the same partitions.  Returns
