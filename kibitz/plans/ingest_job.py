@@ -53,10 +53,15 @@ def run_ingest(spark: SparkSession, root: str, dest: str, corpora: list[str] | N
     return {"games": stored, "skipped_non_pgn": stats}
 
 
-def read_stored(spark: SparkSession, dest: str) -> tuple[DataFrame, DataFrame]:
-    """Games and plies written by :func:`run_ingest`, with their declared schemas."""
+def read_stored(spark: SparkSession, dest: str, corpus_id: str | None = None
+                ) -> tuple[DataFrame, DataFrame]:
+    """Games and plies written by :func:`run_ingest`, with their declared schemas;
+    with ``corpus_id`` only that corpus's partitions are read."""
     games = spark.read.schema(GAMES).parquet(f"{dest}/games").select(*GAMES.names)
     plies = spark.read.schema(PLIES).parquet(f"{dest}/plies").select(*PLIES.names)
+    if corpus_id is not None:
+        games = games.where(F.col("corpus_id") == corpus_id)
+        plies = plies.where(F.col("corpus_id") == corpus_id)
     return games, plies
 
 
