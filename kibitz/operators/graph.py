@@ -32,7 +32,7 @@ def position_score_backup(plies: DataFrame, games: DataFrame, min_reach: int = M
     w = Window.partitionBy(*KEY).orderBy("ply", "pos")
     rows = (rows.withColumn("_next", F.lead("pos").over(w))
             .withColumn("_next_ply", F.lead("ply").over(w)))
-    to_move_white = F.split(F.col("pos"), " ").getItem(1) == "w"
+    to_move_white = F.get(F.split(F.col("pos"), " "), 1) == "w"
     score = F.when(to_move_white, res.white_score("result")).otherwise(1 - res.white_score("result"))
     nodes = (rows.select("corpus_id", "game_id", "pos", score.alias("_s")).distinct()
              .groupBy("corpus_id", "pos")
