@@ -17,17 +17,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+SPREAD_MAX_BYTES = 1 << 30
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer input splits than cores.
+    """Spread a small scan over all cores when it has fewer input splits than cores.
 
     A table stored as a few large row groups scans in a few tasks, and the
     per-row parsing that follows the scan would run on those tasks alone.  A
     round-robin repartition fixes that; filters and column pruning still reach
-    the scan below it.  Tables with at least as many splits as cores (any
-    table at cluster scale) are returned unchanged, without a shuffle.
+    the scan below it.  Only inputs under ``SPREAD_MAX_BYTES`` (by the plan's
+    size estimate) are spread, where that shuffle is cheap; any other table is
+    returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size < SPREAD_MAX_BYTES and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
