@@ -13,7 +13,6 @@ from kibitz.functions import fen as fenf
 from kibitz.functions import results as res
 from kibitz.operators import ingest as ing
 from kibitz.operators.reports import loss_rows
-from kibitz.schemas import KEY
 from kibitz.sources import sinks
 
 GAME_BUCKETS = 64
