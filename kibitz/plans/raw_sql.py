@@ -38,3 +38,38 @@ SELECT corpus_id, file_name, game_no::INTEGER AS game_no, first_line_no, pgn FRO
 SPLIT_GAMES_BY_TAGS_SQL = "WITH " + _TAG_GAMES + _TEXTS + """
 SELECT corpus_id, file_name, game_no::INTEGER AS game_no, first_line_no, pgn FROM t WHERE has_tag
 """
+
+RAW_DUPLICATE_GAMES_SQL = "WITH " + _TAG_GAMES + _TEXTS + """,
+d AS (SELECT corpus_id, file_name, first_line_no, regexp_replace(pgn, '\\s+', '', 'g') AS body
+      FROM t WHERE has_tag)
+SELECT corpus_id, arg_min(file_name, (file_name COLLATE "C", first_line_no)) AS first_file,
+  arg_min(first_line_no, (file_name COLLATE "C", first_line_no)) AS first_line_no,
+  count(*)::BIGINT AS copies, count(DISTINCT file_name)::BIGINT AS files
+FROM d GROUP BY corpus_id, body HAVING count(*) >= 2
+"""
+
+_DATE = r"^([0-9]{4})[./-]([0-9]{1,2})[./-]([0-9]{1,2})$"
+
+FILE_ARRIVAL_SQL = "WITH " + _TAG_GAMES + _TEXTS + """,
+tg AS (SELECT n.file_name, n.game_no,
+         arg_max(regexp_extract(line, '^\\[UTCDate\\s+"(.*)"\\]\\s*$', 1), line_no)
+           FILTER (WHERE regexp_matches(line, '^\\[UTCDate\\s+"(.*)"\\]\\s*$')) AS utc,
+         arg_max(regexp_extract(line, '^\\[Date\\s+"(.*)"\\]\\s*$', 1), line_no)
+           FILTER (WHERE regexp_matches(line, '^\\[Date\\s+"(.*)"\\]\\s*$')) AS dt
+       FROM n JOIN t USING (file_name, game_no) WHERE t.has_tag GROUP BY ALL),
+gd AS (SELECT file_name, coalesce(utc, dt) AS v FROM tg),
+gdd AS (SELECT file_name, CASE WHEN regexp_matches(v, '""" + _DATE + """')
+          THEN TRY_CAST(regexp_extract(v, '""" + _DATE + """', 1) || '-' ||
+                        lpad(regexp_extract(v, '""" + _DATE + """', 2), 2, '0') || '-' ||
+                        lpad(regexp_extract(v, '""" + _DATE + """', 3), 2, '0') AS DATE) END AS d
+        FROM gd),
+pf AS (SELECT file_name, count(*) AS games, max(d) AS newest FROM gdd GROUP BY file_name),
+fl AS (SELECT file_name, any_value(corpus_id) AS corpus_id, count(*) AS n_rows,
+         count(DISTINCT line_no) AS lines, max(landed_at) AS landed_at
+       FROM pgn_lines GROUP BY file_name)
+SELECT fl.file_name, fl.corpus_id, fl.lines::BIGINT AS lines,
+  (fl.n_rows - fl.lines)::BIGINT AS repeated_rows, coalesce(pf.games, 0)::BIGINT AS games,
+  pf.newest AS newest_game_date, fl.landed_at,
+  date_diff('day', pf.newest, CAST(fl.landed_at AS DATE))::INTEGER AS lag_days
+FROM fl LEFT JOIN pf USING (file_name)
+"""
