@@ -92,3 +92,13 @@ def slice_corpus_plies(spark: SparkSession, root: str) -> DataFrame:
 def spec_conformance(spark: SparkSession, root: str) -> DataFrame:
     """Stored games outside their corpus spec, per filter."""
     return filters.spec_conformance(T.games(spark, root), T.corpus_specs(spark, root))
+
+
+def blunder_rate_by_phase(spark: SparkSession, root: str) -> DataFrame:
+    """Blunder rate and mean centipawn loss per corpus and game phase."""
+    return moves.blunder_rate_by_phase(T.plies(spark, root), T.games(spark, root))
+
+
+def threefold_repetitions(spark: SparkSession, root: str) -> DataFrame:
+    """Positions stored games reached three or more times, with the game's result."""
+    return moves.threefold_repetitions(T.plies(spark, root), T.games(spark, root))

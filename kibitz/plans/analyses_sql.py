@@ -201,3 +201,22 @@ SELECT normalized_fen, {_PM['pieces']}::INTEGER AS piece_count,
   {_PM['sw']} AS stronger_is_white
 FROM d
 """
+
+BLUNDER_RATE_BY_PHASE_SQL = f"""
+WITH {_KEYS}, {_LOSS}
+SELECT corpus_id,
+  CASE WHEN ply <= 20 THEN 'opening' WHEN ply <= 60 THEN 'middlegame' ELSE 'endgame' END AS phase,
+  count(*)::BIGINT AS moves, count(*) FILTER (WHERE loss >= 300)::BIGINT AS blunders,
+  (count(*) FILTER (WHERE loss >= 300))::DOUBLE / count(*) AS blunder_rate,
+  avg(loss)::DOUBLE AS avg_loss
+FROM l GROUP BY ALL
+"""
+
+THREEFOLD_REPETITIONS_SQL = f"""
+WITH {_KEYS},
+d AS (SELECT DISTINCT corpus_id, game_id, ply, {_nfen('fen_before')} AS normalized_fen, result
+      FROM p_game WHERE fen_before IS NOT NULL)
+SELECT corpus_id, game_id, normalized_fen, result, count(*)::BIGINT AS times,
+  min(ply)::INTEGER AS first_ply
+FROM d GROUP BY corpus_id, game_id, normalized_fen, result HAVING count(*) >= 3
+"""
