@@ -184,3 +184,132 @@ def game_id(tags, text):
     if "GameId" in tags:
         return tags["GameId"]
     return hashlib.md5(text.encode("utf-8")).hexdigest()
+
+
+def java_trim(s):
+    i, j = 0, len(s)
+    while i < j and ord(s[i]) <= 32:
+        i += 1
+    while j > i and ord(s[j - 1]) <= 32:
+        j -= 1
+    return s[i:j]
+
+
+def int_tag(v):
+    if v is None:
+        return None
+    t = java_trim(v)
+    if re.fullmatch(r"[+-]?[0-9]+", t):
+        n = int(t)
+        return n if -2**31 <= n < 2**31 else None
+    return None
+
+
+def java_split(s, sep_regex):
+    parts = re.split(sep_regex, s)
+    while parts and parts[-1] == "" and len(parts) > 1:
+        parts.pop()
+    if parts == [""] and s != "":
+        return []
+    return parts
+
+
+def speed_class(tc):
+    parts = java_split(tc, r"\+")
+    secs = None
+    if len(parts) == 1:
+        secs = int_tag_strict(parts[0])
+    elif len(parts) == 2:
+        b, i = int_tag_strict(parts[0]), int_tag_strict(parts[1])
+        secs = b + 40 * i if b is not None and i is not None else None
+    if secs is None:
+        return "unknown"
+    for bound, label in ((29, "ultrabullet"), (179, "bullet"), (479, "blitz"), (1499, "rapid")):
+        if secs < bound:
+            return label
+    return "classical"
+
+
+def int_tag_strict(v):
+    if v is not None and re.fullmatch(r"[+-]?[0-9]+", v):
+        n = int(v)
+        return n if -2**31 <= n < 2**31 else None
+    return None
+
+
+def increment_ms(tc):
+    parts = java_split(tc, r"\+")
+    if len(parts) == 2 and int_tag_strict(parts[1]) is not None:
+        return int_tag_strict(parts[1]) * 1000
+    return 0
+
+
+def year_month(d):
+    if d is None:
+        return "unknown"
+    parts = java_split(d, r"[.\-/]")
+    if len(parts) >= 2 and re.fullmatch(r"[0-9]{4}", parts[0]) and re.fullmatch(r"[0-9]*", parts[1]):
+        return f"{parts[0]}-{parts[1]}"
+    return "unknown"
+
+
+def game_date(d):
+    import datetime
+    if d is None:
+        return None
+    m = re.fullmatch(r"([0-9]{4})[./-]([0-9]{1,2})[./-]([0-9]{1,2})", d)
+    if not m:
+        return None
+    try:
+        return datetime.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+    except ValueError:
+        return None
+
+
+def band(w, b):
+    if w is not None and b is not None:
+        e = (w + b) // 2
+    else:
+        e = w if w is not None else b
+    if e is None:
+        return "unknown"
+    for bound, label in ((1200, "<1200"), (1600, "1200-1599"), (2000, "1600-1999"),
+                         (2400, "2000-2399")):
+        if e < bound:
+            return label
+    return "2400+"
+
+
+def java_hash(s):
+    h = 0
+    for unit in s.encode("utf-16-be").hex(" ", 2).split() if s else []:
+        h = (h * 31 + int(unit, 16)) & 0xFFFFFFFF
+    return h - (1 << 32) if h >= (1 << 31) else h
+
+
+def ingest_games(rows, specs):
+    """specs: {corpus: (band, speed, date_from, date_to, rate)} -> list of game rows."""
+    out = []
+    for c, f, g, first, lines in texts_by_tags(rows):
+        tags = tags_of(lines)
+        if not tags or c not in specs:
+            continue
+        tc = tags.get("TimeControl", "")
+        w, b = int_tag(tags.get("WhiteElo")), int_tag(tags.get("BlackElo"))
+        dtag = tags.get("UTCDate", tags.get("Date"))
+        gid = game_id(tags, "\n".join(lines))
+        row = (c, gid, tags.get("Result", "*"), tags.get("ECO", ""), tags.get("Opening", ""),
+               w, b, speed_class(tc), tags.get("Termination", ""), len(moves(lines)),
+               year_month(dtag), band(w, b), game_date(dtag), increment_ms(tc))
+        s_band, s_speed, s_from, s_to, rate = specs[c]
+        gd = row[12]
+        ok = (not s_band or row[11] == s_band) and (not s_speed or row[7] == s_speed)
+        if s_from:
+            ok = ok and gd is not None and gd.isoformat() >= s_from
+        if s_to:
+            ok = ok and gd is not None and gd.isoformat() <= s_to
+        if rate is not None and 0 < rate < 1:
+            ok = ok and (java_hash(gid) % 100000) / 100000.0 < rate
+        if ok:
+            out.append(row)
+    return out
