@@ -32,9 +32,13 @@ def _count(board: Column, letter: str) -> Column:
     return F.length(board) - F.length(F.translate(board, letter, ""))
 
 
+_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+
+
 def piece_count(fen) -> Column:
-    """Letters in the placement field, kings included."""
-    return F.length(F.regexp_replace(placement(fen), r"[^A-Za-z]", ""))
+    """Letters (A-Z, a-z) in the placement field, kings included."""
+    board = placement(fen)
+    return F.length(board) - F.length(F.translate(board, _LETTERS, ""))
 
 
 def is_endgame(fen) -> Column:
