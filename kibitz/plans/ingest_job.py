@@ -15,9 +15,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kibitz.operators import ingest
+from kibitz.operators import ingest, split
 from kibitz.operators.replay import replay_positions
-from kibitz.operators.validation import quarantine_bad_games
+from kibitz.operators.validation import quarantine_from_texts
 from kibitz.schemas import GAMES, KEY, PLIES
 from kibitz.sources import sinks
 from kibitz.sources import tables as T
@@ -35,12 +35,15 @@ def run_ingest(spark: SparkSession, root: str, dest: str, corpora: list[str] | N
     if corpora is not None:
         specs = specs.where(F.col("corpus_id").isin(*corpora))
         lines = lines.where(F.col("corpus_id").isin(*corpora))
-    kept = ingest.kept_games(lines, specs).persist(StorageLevel.MEMORY_AND_DISK)
+    # The raw text is split into games once and shared by the stored games and
+    # the quarantine; the kept games are shared by the games and plies writes.
+    texts = split.game_texts(lines, rule="tags").persist(StorageLevel.MEMORY_AND_DISK)
+    kept = ingest.kept_from_texts(texts, specs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         games = ingest.games_table(kept)
         plies = ingest.plies_table(kept)
         sinks.write_corpus(games, plies, dest)
-        rejected = quarantine_bad_games(lines).join(
+        rejected = quarantine_from_texts(texts, lines).join(
             lines.select("file_name", "corpus_id").distinct(), "file_name")
         sinks.write_report(rejected, dest, "quarantine")
         stats = (spark.read.parquet(f"{dest}/quarantine")
@@ -49,6 +52,7 @@ def run_ingest(spark: SparkSession, root: str, dest: str, corpora: list[str] | N
         stored = kept.count()
     finally:
         kept.unpersist()
+        texts.unpersist()
     log.info("stored %d games; skipped %d texts that are not PGN", stored, stats)
     return {"games": stored, "skipped_non_pgn": stats}
 
