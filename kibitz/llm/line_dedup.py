@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kibitz.llm.texts import BLANK, LOWER, column, slices, span_hashes, text_bytes
+from kibitz.llm.texts import BLANK, LOWER, column, join_grouped, slices, span_hashes, text_bytes
 
 MIN_LENGTH = 10
 
@@ -62,7 +62,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                               f"doc_id {kind}, line int, key_1 long, key_2 long")
     shared = (lines.groupBy("key_1", "key_2").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("latest"))
               .where("keeper < latest").select("key_1", "key_2", "keeper"))
-    return lines.join(shared, ["key_1", "key_2"]).where("doc_id > keeper").select("doc_id", "line")
+    return join_grouped(lines, shared, ["key_1", "key_2"]).where("doc_id > keeper").select("doc_id", "line")
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

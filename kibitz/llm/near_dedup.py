@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from kibitz.llm.components import components
 from kibitz.llm.storage import stored
-from kibitz.llm.texts import BLANK, column, mix, ranges, sequence_hashes, slices, word_hashes
+from kibitz.llm.texts import BLANK, column, join_grouped, mix, ranges, sequence_hashes, slices, word_hashes
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
@@ -178,15 +178,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = ["n_shingles", "set_1", "set_2"]
     texts = (signed.where("n_shingles > 0").groupBy(*sets)
              .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")))
-    equal = (signed.join(texts.where("first_id < last_id"), sets)
+    equal = (join_grouped(signed, texts.where("first_id < last_id"), sets)
              .where("doc_id > first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
 
-    one_each = stored(signed.join(texts, sets).where("doc_id = first_id").select("doc_id", "n_shingles", "signature"))
+    one_each = stored(join_grouped(signed, texts, sets).where("doc_id = first_id").select("doc_id", "n_shingles", "signature"))
     bands = F.explode(F.sequence(F.lit(0), F.lit(SLOTS // BAND_SLOTS - 1)))
     members = (one_each.select("doc_id", "signature", bands.alias("band")).select(
         "doc_id", "band", F.substring("signature", F.col("band") * BAND_SLOTS + 1, F.lit(BAND_SLOTS)).alias("key")))
     buckets = members.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
-    close = (members.join(buckets, ["band", "key"])
+    close = (join_grouped(members, buckets, ["band", "key"])
              .join(one_each.select("doc_id", "signature"), "doc_id"))
     share = percent / 100
     least = int(SLOTS * (share - MARGIN * (share * (1 - share) / SLOTS) ** 0.5))

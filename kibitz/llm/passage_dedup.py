@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kibitz.llm.texts import BLANK, LOWER, column, runs, sequence_hashes, slices, span_hashes, text_bytes
+from kibitz.llm.texts import (BLANK, LOWER, column, join_grouped, runs, sequence_hashes, slices, span_hashes,
+                              text_bytes)
 
 MIN_WORDS = 50
 SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
@@ -68,7 +69,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         f"doc_id {kind}, unit int, start int, end int, words int, key_1 long, key_2 long")
     shared = (units.groupBy("key_1", "key_2").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("latest"))
               .where("keeper < latest").select("key_1", "key_2", "keeper"))
-    repeated = (units.join(shared, ["key_1", "key_2"]).where("doc_id > keeper")
+    repeated = (join_grouped(units, shared, ["key_1", "key_2"]).where("doc_id > keeper")
                 .select("doc_id", "unit", "start", "end", "words", "keeper").distinct())
     island = F.col("unit") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("unit"))
     return (repeated.withColumn("island", island).groupBy("doc_id", "island")

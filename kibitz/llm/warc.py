@@ -41,11 +41,14 @@ def payload_roles(pages: DataFrame, page_id: str = "page_id", payload: str = "ht
     known = pages.withColumn("payload", F.coalesce(F.encode(column(payload), "UTF-8"), F.lit(b""))).withColumn(
         "digest", F.sha1("payload"))
     groups = (known.where((F.octet_length("payload") >= min_bytes) & column(page_id).isNotNull())
-              .groupBy(F.col("digest").alias("_digest"))
+              .groupBy("digest")
               .agg(F.max(column(page_id)).alias("_holder"), F.min(column(page_id)).alias("_other"))
-              .where("_other < _holder"))
-    return known.join(groups, F.col("digest") == F.col("_digest"), "left").withColumn(
-        "refers_to", F.when(column(page_id) < F.col("_holder"), F.col("_holder"))).drop("_digest", "_holder", "_other")
+              .where("_other < _holder")
+              # A key made after grouping has the groups dealt anew, so that the join can split a frequent payload.
+              .select(F.xxhash64("digest").alias("_key"), F.col("digest").alias("_digest"), "_holder"))
+    same = (F.xxhash64("digest") == F.col("_key")) & (F.col("digest") == F.col("_digest"))
+    return known.join(groups, same, "left").withColumn(
+        "refers_to", F.when(column(page_id) < F.col("_holder"), F.col("_holder"))).drop("_key", "_digest", "_holder")
 
 
 def record_bytes(page_id, url: str | None, payload: bytes, digest: str, refers_to) -> bytes:
