@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kibitz.llm.storage import stored
+from kibitz.llm.texts import join_grouped
 
 
 class UnionFind:
@@ -54,19 +55,17 @@ def components(edges: DataFrame) -> DataFrame:
     """
     kind = edges.schema["a"].dataType.simpleString()
     links = edges.where("a != b").select("a", "b").mapInPandas(_contracted, f"a {kind}, b {kind}")
-    links = stored(links.distinct())
+    links, mark = stored(links.distinct()), None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        down = large.where("a > b")
+        down = join_grouped(both, low, ["a"]).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         lowest = down.groupBy("a").agg(F.min("b").alias("low"))
-        small = down.join(lowest, "a")
-        turned = stored(small.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
-                        .unionByName(lowest.select("a", F.col("low").alias("b"))).distinct())
-        same = turned.count() == links.count() and not turned.join(links, ["a", "b"], "left_anti").head(1)
-        links = turned
-        if same:
+        links = stored(join_grouped(down, lowest, ["a"]).select(F.col("b").alias("a"), F.col("low").alias("b"))
+                       .where("a != b").unionByName(lowest.select("a", F.col("low").alias("b"))).distinct())
+        # Unchanged links have the same count and the same combined hashes.
+        before, mark = mark, links.agg(F.count("*"), *(F.bit_xor(F.xxhash64(F.lit(lane), "a", "b")) for lane in (1, 2))).first()
+        if mark == before:
             break
     nodes = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -20,18 +20,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kibitz.llm.components import components
 from kibitz.llm.storage import stored
-from kibitz.llm.texts import BLANK, column, join_grouped, mix, ranges, sequence_hashes, slices, word_hashes
+from kibitz.llm.texts import (BASES, BLANK, column, join_grouped, joined_bytes, mix, ranges, sequence_hashes, slices,
+                              word_hashes)
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
-SLOTS, BAND_SLOTS = 256, 6
+SLOTS, BAND_SLOTS = 128, 4
 #: Standard errors of a signature's estimate that a true link may lie below the threshold.
 MARGIN = 4.0
 BUCKET_BLOCK = 4096
@@ -39,7 +39,7 @@ FAMILY_BLOCK_SHINGLES = 2_000_000
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingle hashes of each text, one after another, and their bounds.
+    """Distinct shingle hashes of each text, one after another, and their bounds.
 
     A text of fewer words than ``length`` has one shingle of all its words.
     """
@@ -49,11 +49,11 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(counts)), shingles)
     starts = np.arange(len(owner)) + np.repeat(firsts[:-1] - (np.cumsum(shingles) - shingles), shingles)
     hashes = sequence_hashes(words, starts, np.minimum(starts + length, firsts[owner + 1]))
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    return hashes[new], np.searchsorted(owner[new], np.arange(len(counts) + 1))
+    # Text number and 48 bits of the hash in one integer: one plain sort finds the distinct shingles.
+    keys = np.sort((owner.astype(np.uint64) << np.uint64(48)) | (hashes >> np.uint64(16)))
+    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]]
+    bounds = np.searchsorted(keys, np.arange(len(counts) + 1, dtype=np.uint64) << np.uint64(48))
+    return mix(keys & np.uint64((1 << 48) - 1)), bounds
 
 
 def super_min_hash(hashes: np.ndarray, bounds: np.ndarray, slots: int = SLOTS) -> np.ndarray:
@@ -68,14 +68,15 @@ def super_min_hash(hashes: np.ndarray, bounds: np.ndarray, slots: int = SLOTS) -
     step, offset = (hashes >> np.uint64(8)) | np.uint64(1), hashes >> np.uint64(32)
     bits = np.uint64(64 - int(slots).bit_length())
     for turn in range(slots):
-        if not len(owner):
-            break
         slot = ((offset + step * np.uint64(turn)) & np.uint64(slots - 1)).astype(np.int64)
-        value = (np.uint64(turn) << bits) | (mix(hashes + np.uint64((turn + 1) * 0x9E3779B97F4A7C15 % 2**64))
-                                             >> (np.uint64(64) - bits))
-        np.minimum.at(signature, owner * slots + slot, value)
-        open_texts = (signature.reshape(count, slots) == np.iinfo(np.uint64).max).any(axis=1)
-        keep = open_texts[owner]
+        # The hashes are mixed already: another odd factor per turn gives new fractions.
+        fraction = hashes * np.uint64((2 * turn + 1) * BASES[0] % 2 ** 64 | 1)
+        np.minimum.at(signature, owner * slots + slot, (np.uint64(turn) << bits) | (fraction >> (np.uint64(64) - bits)))
+        if turn & (turn + 1) and turn % 8 != 7:
+            continue  # a turn too many changes nothing
+        keep = (signature.reshape(count, slots) == np.iinfo(np.uint64).max).any(axis=1)[owner]
+        if not keep.any():
+            break
         if not keep.all():
             owner, hashes, step, offset = owner[keep], hashes[keep], step[keep], offset[keep]
     return signature.reshape(count, slots)
@@ -89,7 +90,7 @@ def _sign(doc_id: str, text: str, length: int):
                 sums = [np.concatenate([[0], np.cumsum(mix(hashes + np.uint64(lane)))]) for lane in (1, 2)]
                 sums = [(s[bounds[1:]] - s[bounds[:-1]]).astype(np.uint64).view(np.int64) for s in sums]
                 signature = super_min_hash(hashes, bounds)
-                short = (mix(signature) >> np.uint64(56)).astype(np.uint8)
+                short = (mix(signature) >> np.uint64(48)).astype(np.uint16)
                 yield pa.RecordBatch.from_arrays([
                     part.column(doc_id), pa.array(np.diff(bounds).astype(np.int64)), pa.array(sums[0]),
                     pa.array(sums[1]), pa.array([row.tobytes() for row in short], pa.binary())],
@@ -111,23 +112,27 @@ def reached(size: int, similar) -> Iterator[tuple[int, int]]:
             left = left[~linked]
 
 
+def _linked(ids: pa.ChunkedArray, pairs: Iterator[tuple[int, int]]) -> pa.Table:
+    ends = np.array(list(pairs), np.int64).reshape(-1, 2)
+    return pa.table({"a": ids.take(pa.array(ends[:, 0])), "b": ids.take(pa.array(ends[:, 1]))})
+
+
+def _column_bytes(rows: pa.Table, name: str) -> np.ndarray:
+    return joined_bytes(rows[name].cast(pa.large_binary()).combine_chunks())[0]
+
+
 def _bucket_links(least_agreement: int):
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("doc_id")
-        ids = rows["doc_id"].to_numpy()
-        signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), SLOTS)
-        pairs = list(reached(len(rows), lambda i, others: (
+    def link(rows: pa.Table) -> pa.Table:
+        signatures = _column_bytes(rows, "signature").view(np.uint16).reshape(-1, SLOTS)
+        return _linked(rows["doc_id"], reached(len(rows), lambda i, others: (
             signatures[others] == signatures[i]).sum(axis=1) >= least_agreement))
-        return pd.DataFrame({"a": ids[[i for i, _ in pairs]], "b": ids[[j for _, j in pairs]]})
     return link
 
 
 def _confirmed_links(percent: int):
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("doc_id")
-        ids = rows["doc_id"].to_numpy()
+    def link(rows: pa.Table) -> pa.Table:
         sizes = rows["n_shingles"].to_numpy()
-        _, codes = np.unique(np.frombuffer(b"".join(rows["shingles"]), np.int64), return_inverse=True)
+        _, codes = np.unique(_column_bytes(rows, "shingles").view(np.int64), return_inverse=True)
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         order = np.argsort(codes, kind="stable")
         owner = np.repeat(np.arange(len(rows)), sizes)[order]
@@ -140,8 +145,7 @@ def _confirmed_links(percent: int):
             common = np.bincount(owner[postings], minlength=len(rows))[others]
             return 100 * common >= percent * (sizes[i] + sizes[others] - common)
 
-        pairs = list(reached(len(rows), similar))
-        return pd.DataFrame({"a": ids[[i for i, _ in pairs]], "b": ids[[j for _, j in pairs]]})
+        return _linked(rows["doc_id"], reached(len(rows), similar))
     return link
 
 
@@ -167,7 +171,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     words have no shingles and no links.  Rows with equal ids are linked through
     their id; rows with a null id are left out.
 
-    Two texts at the threshold share no band with a probability of about 3 in a
+    Two texts at the threshold share no band with a probability below 1 in 10
     million, and fall below the signature filter with about 3 in 100,000.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
@@ -184,15 +188,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     one_each = stored(join_grouped(signed, texts, sets).where("doc_id = first_id").select("doc_id", "n_shingles", "signature"))
     bands = F.explode(F.sequence(F.lit(0), F.lit(SLOTS // BAND_SLOTS - 1)))
     members = (one_each.select("doc_id", "signature", bands.alias("band")).select(
-        "doc_id", "band", F.substring("signature", F.col("band") * BAND_SLOTS + 1, F.lit(BAND_SLOTS)).alias("key")))
-    buckets = members.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
+        "doc_id", "band", F.substring("signature", F.col("band") * 2 * BAND_SLOTS + 1, F.lit(2 * BAND_SLOTS)).alias("key")))
+    # Similar texts meet in many bands; of the buckets that hold the same texts one is enough.
+    buckets = (members.groupBy("band", "key")
+               .agg(F.count("*").alias("size"), *(F.bit_xor(F.xxhash64(F.lit(lane), "doc_id")).alias(f"held_{lane}")
+                                                  for lane in (1, 2))).where("size > 1")
+               .groupBy("size", "held_1", "held_2").agg(F.min(F.struct("band", "key")).alias("one"))
+               .select("one.*", "size"))
     close = (join_grouped(members, buckets, ["band", "key"])
              .join(one_each.select("doc_id", "signature"), "doc_id"))
     share = percent / 100
     least = int(SLOTS * (share - MARGIN * (share * (1 - share) / SLOTS) ** 0.5))
     blocks = F.ceil(F.col("size") / BUCKET_BLOCK)
     candidates = (in_blocks(close, blocks).groupBy("band", "key", "block_1", "block_2")
-                  .applyInPandas(_bucket_links(least), f"a {kind}, b {kind}"))
+                  .applyInArrow(_bucket_links(least), f"a {kind}, b {kind}"))
     families = stored(components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("family")))
 
     def add_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +220,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                .mapInArrow(add_sets, f"family {kind}, doc_id {kind}, n_shingles long, shingles binary"))
     links = (in_blocks(members.join(sizes, "family"), F.ceil(F.col("total") / FAMILY_BLOCK_SHINGLES))
              .groupBy("family", "block_1", "block_2")
-             .applyInPandas(_confirmed_links(percent), f"a {kind}, b {kind}"))
+             .applyInArrow(_confirmed_links(percent), f"a {kind}, b {kind}"))
     groups = components(links.unionByName(equal)).select(F.col("node").alias("doc_id"), "component")
     return (signed.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

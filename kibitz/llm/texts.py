@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES, SLICE_TEXTS = 4 << 20, 1 << 15
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 BYTES = np.arange(256)
@@ -38,14 +38,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a large binary or string array as one byte array, and the bounds of each."""
+    _, offsets, data = values.buffers()
+    if data is None or not len(values):
+        return np.zeros(0, np.uint8), np.zeros(len(values) + 1, np.int64)
+    bounds = np.frombuffer(offsets, np.int64)[values.offset:values.offset + len(values) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts as one byte array, and the bounds of each; null counts as empty."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    if data is None or not len(texts):
-        return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
-    return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+    return joined_bytes(pc.fill_null(texts.cast(pa.large_string()), ""))
 
 
 def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,12 +102,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about ``SLICE_BYTES`` of text, or one longer text."""
+    """Cut a batch into parts of about ``SLICE_BYTES`` of text, or one longer text, and few enough texts."""
     if not batch.num_rows:
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     group = np.cumsum(sizes.astype(np.int64)) // SLICE_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(sizes)]
+    row = np.arange(1, len(sizes))
+    cuts = [0, *(np.flatnonzero((np.diff(group) > 0) | (row % SLICE_TEXTS == 0)) + 1), len(sizes)]
     for start, end in zip(cuts, cuts[1:]):
         yield batch.slice(start, end - start)
 
