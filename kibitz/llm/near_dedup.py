@@ -36,6 +36,7 @@ SLOTS, BAND_SLOTS = 128, 4
 MARGIN = 4.0
 BUCKET_BLOCK = 4096
 FAMILY_BLOCK_SHINGLES = 2_000_000
+FILTER_BITS = 1 << 26
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,6 +161,24 @@ def in_blocks(rows: DataFrame, blocks: Column) -> DataFrame:
                     F.greatest(own, other).alias("block_2")))
 
 
+def rows_with_ids(rows: DataFrame, row_id: str, wanted: DataFrame) -> DataFrame:
+    """Rows whose id is probably in ``wanted`` (doc_id), so that a join need not move the others.
+
+    A bitmap of hashed ids decides.  Its size is fixed (``FILTER_BITS``, 8 MB), so
+    it can be broadcast whatever the size of ``wanted``; a fuller bitmap only lets
+    more rows through, and never loses one.
+    """
+    def place(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(FILTER_BITS)) + 1
+
+    bitmaps = (wanted.groupBy(F.bitmap_bucket_number(place(F.col("doc_id"))).alias("_bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place(F.col("doc_id")))).alias("_bits")))
+    bit = F.bitmap_bit_position(place(column(row_id)))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place(column(row_id))) == F.col("_bucket"))
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).drop("_bucket", "_bits"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
@@ -209,16 +228,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             for part in slices(batch, text):
                 hashes, bounds = shingle_sets(part.column(text), shingle_words)
                 yield pa.RecordBatch.from_arrays([
-                    part.column("family"), part.column(doc_id), pa.array(np.diff(bounds).astype(np.int64)),
+                    part.column("family"), part.column("total"), part.column(doc_id), pa.array(np.diff(bounds).astype(np.int64)),
                     pa.array([hashes[s:e].tobytes() for s, e in zip(bounds, bounds[1:])], pa.binary())],
-                    ["family", "doc_id", "n_shingles", "shingles"])
-
-    sizes = (families.join(one_each.select("doc_id", "n_shingles"), "doc_id")
-             .groupBy("family").agg(F.sum("n_shingles").alias("total")))
-    members = (source.join(families.withColumnRenamed("doc_id", "_id"), column(doc_id) == F.col("_id"))
-               .select("family", column(doc_id), column(text))
-               .mapInArrow(add_sets, f"family {kind}, doc_id {kind}, n_shingles long, shingles binary"))
-    links = (in_blocks(members.join(sizes, "family"), F.ceil(F.col("total") / FAMILY_BLOCK_SHINGLES))
+                    ["family", "total", "doc_id", "n_shingles", "shingles"])
+
+    totals = (families.join(one_each.select("doc_id", "n_shingles"), "doc_id")
+              .groupBy("family").agg(F.sum("n_shingles").alias("total")))
+    known = families.join(totals, "family").withColumnRenamed("doc_id", "_id")
+    members = (rows_with_ids(source, doc_id, families).join(known, column(doc_id) == F.col("_id"))
+               .select("family", "total", column(doc_id), column(text))
+               .mapInArrow(add_sets, f"family {kind}, total long, doc_id {kind}, n_shingles long, shingles binary"))
+    links = (in_blocks(members, F.ceil(F.col("total") / FAMILY_BLOCK_SHINGLES))
              .groupBy("family", "block_1", "block_2")
              .applyInArrow(_confirmed_links(percent), f"a {kind}, b {kind}"))
     groups = components(links.unionByName(equal)).select(F.col("node").alias("doc_id"), "component")
