@@ -110,23 +110,23 @@ def rule_column(rule: tuple[tuple[int, str, float], ...], stats: Column) -> Colu
         for feature, sign, value in rule))
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", doc_id: str = "doc_id",
+def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", doc_id: str = "doc_id",
                 max_documents: int = MAX_DOCUMENTS, trees: int = TREES, depth: int = DEPTH,
                 lasso: float = LASSO) -> QualityModel:
     """Train on at most ``max_documents`` labelled documents, those with the smallest hashed ids.
 
-    Only their statistics reach the driver.  Null labels are left out.  If only
+    They are drawn from the labels alone, and only their statistics reach the driver.  Null labels are left out.  If only
     one label occurs, the model has no rules and scores its share (smoothed).
     """
-    spark = labelled.sparkSession
-    chosen = (labelled.select(column(text).alias("text"), column(label).cast("double").alias("label"),
-                              F.xxhash64(column(doc_id)).alias("draw"))
-              .where(F.col("label").isin(0.0, 1.0)))
-    bound = chosen.select("draw").orderBy("draw").limit(max_documents).agg(F.max("draw")).first()[0]
-    rows = (with_statistics(chosen.where(F.col("draw") <= bound), "text", keep_text=False)
-            .select("label", "statistics.*").toPandas() if bound is not None else None)
-    positive = 0 if rows is None else int((rows["label"] == 1).sum())
-    count = 0 if rows is None else len(rows)
+    spark = docs.sparkSession
+    drawn = (labels.select(column(doc_id).alias("_id"), column(label).cast("double").alias("label"))
+             .where(F.col("label").isin(0.0, 1.0)).orderBy(F.xxhash64("_id"), "_id").limit(max_documents))
+    # At most max_documents ids and labels are broadcast.
+    chosen = (docs.select(column(doc_id).alias("_doc"), column(text).alias("text"))
+              .join(F.broadcast(drawn), F.col("_doc") == F.col("_id")).select("_id", "label", "text"))
+    rows = with_statistics(chosen, "text", keep_text=False).select("_id", "label", "statistics.*").toPandas()
+    rows = rows.sort_values(["_id", "characters"]).drop(columns="_id")
+    positive, count = int((rows["label"] == 1).sum()), len(rows)
     if positive in (0, count):
         return QualityModel([], [], float(np.log((positive + 1) / (count - positive + 1))))
     sample = spark.createDataFrame(rows).coalesce(1)
@@ -141,7 +141,7 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality",
     held = sample.select("label", *(rule_column(rule, stats).cast("double").alias(f"r{n}")
                                     for n, rule in enumerate(rules)))
     table = VectorAssembler(inputCols=[f"r{n}" for n in range(len(rules))], outputCol="features").transform(held)
-    fitted = LogisticRegression(elasticNetParam=1.0, regParam=lasso, maxIter=200).fit(table.select("label", "features"))
+    fitted = LogisticRegression(elasticNetParam=1.0, regParam=lasso, maxIter=60).fit(table.select("label", "features"))
     kept = [(rule, float(weight)) for rule, weight in zip(rules, fitted.coefficients.toArray()) if weight]
     return QualityModel([r for r, _ in kept], [w for _, w in kept], float(fitted.intercept))
 

@@ -33,7 +33,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document; a third of the labels is held out from training."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     labels = read(spark, root, "labels").where(fold("doc_id", 3) != 1).select("doc_id", "quality")
-    model = quality.fit_quality(docs.join(labels, "doc_id"))
+    model = quality.fit_quality(docs, labels)
     return quality.score_quality(docs, model, keep_text=False).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("quality").alias("score"),
         (F.col("quality") >= 0.5).cast("int").alias("predicted"))
@@ -100,7 +100,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document; a fifth of the labels is held out from training."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     labels = read(spark, root, "labels").where(fold("doc_id", 5) != 0).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, labels)
     return toxicity.score_toxicity(docs, model, keep_text=False).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

@@ -255,19 +255,23 @@ def fit_curve(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", doc_id: str = "doc_id",
-                 max_documents: int = MAX_DOCUMENTS, max_chars: int = MAX_CHARS) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic",
+                 doc_id: str = "doc_id", max_documents: int = MAX_DOCUMENTS, max_chars: int = MAX_CHARS) -> ToxicityModel:
     """Train on at most ``max_documents`` labelled texts of at most ``max_chars`` characters.
 
     Half of the bound is kept for each label; the documents are those with the
-    smallest hashed ids, so reruns agree.  Null texts and labels are left out.
+    smallest hashed ids, so reruns agree.  They are drawn from the labels alone,
+    so that only their texts leave the scan.  Null texts and labels are left out.
     """
-    usable = labelled.select(column(text).alias("text"), column(label).cast("int").alias("label"),
-                             F.xxhash64(column(doc_id)).alias("draw")).where(
-        (F.length("text") <= max_chars) & F.col("label").isin(0, 1))
-    rows = [row for value in (0, 1) for row in
-            usable.where(F.col("label") == value).orderBy("draw", "text").limit(max_documents // 2).collect()]
-    return train([r.text for r in rows], np.array([r.label == 1 for r in rows], bool))
+    drawn = [labels.select(column(doc_id).alias("_id"), column(label).cast("int").alias("_label"))
+             .where(F.col("_label") == value).orderBy(F.xxhash64("_id"), "_id").limit(max_documents // 2)
+             for value in (0, 1)]
+    # At most max_documents ids and labels are broadcast.
+    rows = (docs.select(column(doc_id).alias("_doc"), column(text).alias("text"))
+            .join(F.broadcast(drawn[0].unionByName(drawn[1])), F.col("_doc") == F.col("_id"))
+            .where(F.length("text") <= max_chars).select("_id", "text", "_label").collect())
+    rows.sort(key=lambda r: (r["_id"], r["text"]))
+    return train([r["text"] for r in rows], np.array([r["_label"] == 1 for r in rows], bool))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", keep_text: bool = True) -> DataFrame:
