@@ -88,8 +88,11 @@ def _sign(doc_id: str, text: str, length: int):
         for batch in batches:
             for part in slices(batch, text):
                 hashes, bounds = shingle_sets(part.column(text), length)
-                sums = [np.concatenate([[0], np.cumsum(mix(hashes + np.uint64(lane)))]) for lane in (1, 2)]
-                sums = [(s[bounds[1:]] - s[bounds[:-1]]).astype(np.uint64).view(np.int64) for s in sums]
+                sums = []
+                for lane in (1, 2):
+                    total = np.zeros(len(hashes) + 1, np.uint64)
+                    np.cumsum(mix(hashes + np.uint64(lane)), out=total[1:])
+                    sums.append((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64))
                 signature = super_min_hash(hashes, bounds)
                 short = (mix(signature) >> np.uint64(48)).astype(np.uint16)
                 yield pa.RecordBatch.from_arrays([
