@@ -46,7 +46,7 @@ def run_ingest(spark: SparkSession, root: str, dest: str, corpora: list[str] | N
         rejected = quarantine_from_texts(texts, lines).join(
             lines.select("file_name", "corpus_id").distinct(), "file_name")
         sinks.write_report(rejected, dest, "quarantine")
-        stats = (spark.read.parquet(f"{dest}/quarantine")
+        stats = (rejected
                  .join(specs.select("corpus_id"), "corpus_id", "left_semi")
                  .where(F.col("reason") == "no_tags").count())
         stored = kept.count()
