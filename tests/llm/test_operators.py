@@ -1,0 +1,35 @@
+"""Operators on small rows that the tests make up: ties, nulls, empty tables and name clashes."""
+
+from kibitz.llm import decontaminate, line_dedup, passage_dedup
+
+PHRASE = "one two three four five six seven eight nine ten"
+
+
+def test_phrases_found_alike_in_one_or_many_blocks(spark):
+    docs = spark.createDataFrame(
+        [(1, f"so {PHRASE} end", "a"), (2, "ten nine eight seven six five four three two one", "b"), (3, None, "c")],
+        "doc_id long, text string, matches string")
+    items = spark.createDataFrame([(7, PHRASE), (8, "end"), (9, ""), (9, None)], "item_id long, text string")
+    for size in (1 << 20, 20):
+        rows = {r.doc_id: r.matches for r in decontaminate.find_test_items(
+            docs, items, near=12, block_chars=size).collect()}
+        assert sorted(rows[1]["items"]) == ["7", "8"]
+        assert [tuple(s) for s in rows[1]["spans"]] == [(1, 12)]
+        assert rows[2]["items"] == [] and rows[2]["near_items"] == ["7"]
+        assert (rows[3]["n_words"], rows[3]["items"]) == (0, [])
+
+
+def test_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert line_dedup.drop_repeated_lines(docs).count() == 0
+    assert passage_dedup.repeated_passages(docs).count() == 0
+
+
+def test_repeated_passage_is_cut_at_its_original_offsets(spark):
+    passage = " ".join(f"w{n}" for n in range(60)) + "."
+    docs = spark.createDataFrame([(1, f"É first. {passage}"), (2, f"Ça va. {passage} Last."), (3, None)],
+                                 "doc_id long, text string")
+    rows = {r.doc_id: r for r in passage_dedup.drop_repeated_passages(docs).collect()}
+    assert rows[1].removed == [] and rows[3].text is None
+    assert rows[2].text == "Ça va.  Last."
+    assert [tuple(r) for r in rows[2].removed] == [(7, 7 + len(passage))]
