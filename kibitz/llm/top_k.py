@@ -9,8 +9,6 @@ the search stops once that bound is below the k-th best score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
