@@ -83,7 +83,7 @@ def main_line(lines):
             end = text.find("}", i)
             end = n if end < 0 else end
             if depth == 0:
-                out.append(("{", text[i + 1:end]))
+                out.append(("{", text[i + 1:end].replace("\n", " ")))
             i = end + 1
         elif ch == ";":
             end = text.find("\n", i)

@@ -76,3 +76,12 @@ def test_plain_file_read_in_blocks_keeps_line_numbers(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == list(enumerate(lines, 1))
+
+
+def test_variations_and_parentheses_in_comments(spark):
+    # Made-up movetext: 30 nested variations, a comment with parentheses that wraps, a stray ')'.
+    nested = "(1... c5 " * 30 + ")" * 30
+    lines = _lines(spark, f"[Event \"x\"]\n\n1. d4 {nested} d5 {{ good (see\nalso [%eval 0.3]) }} 2. c4 ) e6 (2... c6")
+    m = split.game_texts(lines).select(movetext.moves("lines").alias("m")).first().m
+    assert [(x.san, x.comment) for x in m] == [
+        ("d4", None), ("d5", " good (see also [%eval 0.3]) "), ("c4", None), ("e6", None)]
