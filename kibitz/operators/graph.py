@@ -4,8 +4,12 @@ Positions reached by enough games are nodes; consecutive plies of a game give
 edges (position -> next position).  A node starts with the empirical score of
 the side to move (mean result of the games reaching it, from that side's
 view); each round it takes the best child's score from its own side, 1 minus
-the child's score, when it has frequent children.  The rounds are joins and
-aggregations over the edge table, with the lineage cut after each round.
+the child's score, when it has frequent children.  Rounds go on until no score
+changes.  A move to a position that some game reached as early or earlier, such
+as a repetition, counts the child's empirical score; all other moves lead to
+later positions, so the scores settle whatever cycles the games contain.  The
+rounds are joins and aggregations over the edge table, with the lineage cut
+after each round.
 """
 
 from __future__ import annotations
@@ -19,11 +23,9 @@ from kibitz.operators.keys import attach_games
 from kibitz.schemas import KEY
 
 MIN_REACH = 5
-ROUNDS = 8
 
 
-def position_score_backup(plies: DataFrame, games: DataFrame, min_reach: int = MIN_REACH,
-                          rounds: int = ROUNDS) -> DataFrame:
+def position_score_backup(plies: DataFrame, games: DataFrame, min_reach: int = MIN_REACH) -> DataFrame:
     """Per corpus and frequent position: games reaching it, the empirical score for
     the side to move, and the score backed up through the move graph."""
     rows = attach_games(plies.where(F.col("fen_before").isNotNull())
@@ -34,29 +36,36 @@ def position_score_backup(plies: DataFrame, games: DataFrame, min_reach: int = M
             .withColumn("_next_ply", F.lead("ply").over(w)))
     to_move_white = F.get(F.split(F.col("pos"), " "), 1) == "w"
     score = F.when(to_move_white, res.white_score("result")).otherwise(1 - res.white_score("result"))
-    nodes = (rows.select("corpus_id", "game_id", "pos", score.alias("_s")).distinct()
+    nodes = (rows.groupBy("corpus_id", "game_id", "pos", score.alias("_s")).agg(F.min("ply").alias("_ply"))
              .groupBy("corpus_id", "pos")
-             .agg(F.count(F.lit(1)).alias("reach_count"), F.avg("_s").alias("empirical_score"))
+             .agg(F.count(F.lit(1)).alias("reach_count"), F.avg("_s").alias("empirical_score"),
+                  F.min("_ply").alias("first_ply"))
              .where(F.col("reach_count") >= min_reach))
     edges = (rows.where(F.col("_next_ply") == F.col("ply") + 1)
              .select("corpus_id", "pos", F.col("_next").alias("child")).distinct())
-    keys = nodes.select("corpus_id", "pos")
-    edges = (edges.join(keys, ["corpus_id", "pos"], "left_semi")
-             .join(keys.withColumnRenamed("pos", "child"), ["corpus_id", "child"], "left_semi"))
     spark = plies.sparkSession
     from kibitz.session import use_checkpoint_dir
     use_checkpoint_dir(spark)
     nodes = nodes.checkpoint()
-    edges = edges.checkpoint()
+    ends = nodes.select("corpus_id", F.col("pos").alias("child"), F.col("first_ply").alias("_child_ply"),
+                        F.col("empirical_score").alias("_child_start"))
+    edges = (edges.join(nodes.select("corpus_id", "pos", "first_ply"), ["corpus_id", "pos"])
+             .join(ends, ["corpus_id", "child"])
+             .select("corpus_id", "pos", "child",
+                     F.when(F.col("_child_ply") <= F.col("first_ply"), F.col("_child_start")).alias("_fixed"))
+             .checkpoint())
     current = nodes.select("corpus_id", "pos", F.col("empirical_score").alias("score"))
-    for _ in range(rounds):
-        child = current.withColumnRenamed("pos", "child").withColumnRenamed("score", "_child")
+    settled = False
+    while not settled:
+        child = current.select("corpus_id", F.col("pos").alias("child"), F.col("score").alias("_child"))
         best = (edges.join(child, ["corpus_id", "child"])
-                .groupBy("corpus_id", "pos").agg(F.max(1 - F.col("_child")).alias("_best")))
-        current = (nodes.join(best, ["corpus_id", "pos"], "left")
-                   .select("corpus_id", "pos",
-                           F.coalesce("_best", "empirical_score").alias("score"))
+                .groupBy("corpus_id", "pos").agg(F.max(1 - F.coalesce("_fixed", "_child")).alias("_best")))
+        new_score = F.coalesce("_best", "score")
+        current = (current.join(best, ["corpus_id", "pos"], "left")
+                   .select("corpus_id", "pos", new_score.alias("score"),
+                           (new_score != F.col("score")).alias("_changed"))
                    .checkpoint())
+        settled = current.where("_changed").isEmpty()
     return (nodes.join(current, ["corpus_id", "pos"])
             .select("corpus_id", F.col("pos").alias("normalized_fen"), "reach_count",
                     "empirical_score", F.col("score").alias("backed_up_score")))
