@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLICE_BYTES, SLICE_TEXTS = 4 << 20, 1 << 15
+SLICE_BYTES, SLICE_TEXTS = 1 << 20, 1 << 15
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 BYTES = np.arange(256)
