@@ -61,6 +61,12 @@ def stronger_is_white(fen) -> Column:
     return ww >= bw
 
 
+def material_lead(fen) -> Column:
+    """Material weight by which the heavier side leads (0 when even)."""
+    board = placement(fen)
+    return F.abs(_side(board, True)[1] - _side(board, False)[1])
+
+
 def material_signature(fen) -> Column:
     """'<stronger>v<weaker>', each side 'K' plus its pieces in QRBNP order
     (e.g. KRPvKR); on equal weight the smaller side string comes first.

@@ -82,9 +82,9 @@ def endgames_reached(plies: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def _endgame_outcomes(plies: DataFrame, games: DataFrame, game_columns: list[str]) -> DataFrame:
-    items = (_endgame_items(plies)
-             .drop("ply").distinct())
-    joined = attach_games(items, games, keep_orphans=False, game_columns=["result", *game_columns])
+    items = _endgame_items(plies).drop("ply")
+    joined = attach_games(items, games, keep_orphans=False,
+                          game_columns=["result", *game_columns]).distinct()
     return joined.withColumn("_outcome", res.stronger_outcome("result", "stronger_is_white"))
 
 
@@ -137,19 +137,50 @@ def position_frequency(games: DataFrame, plies: DataFrame,
     result rates, keeping positions reached by at least ``min_reach`` games.
 
     A game counts once per position however often it repeats it; the move
-    counters are not part of a position.  The per-game distinct is small next
-    to the plies, and the final grouping aggregates map-side, so the start
-    position (reached by every game) does not pile up in one task.
+    counters are not part of a position.  The per-game distinct follows the
+    join, whose partitioning by game it reuses, and the final grouping
+    aggregates map-side, so the start position (reached by every game) does
+    not pile up in one task.
     """
-    reached = (plies.where(F.col("fen_before").isNotNull() & (F.col("ply") > book_plies))
-               .select(*KEY, fenf.normalize_fen("fen_before").alias("normalized_fen"))
-               .distinct())
-    joined = attach_games(reached, games, keep_orphans=False, game_columns=["result"])
+    reached = (plies.where(F.col("fen_before").isNotNull() & ~res.is_in_book("ply", book_plies))
+               .select(*KEY, fenf.normalize_fen("fen_before").alias("normalized_fen")))
+    joined = attach_games(reached, games, keep_orphans=False, game_columns=["result"]).distinct()
     return (joined.groupBy("corpus_id", "normalized_fen")
             .agg(*res.result_rates(count_name="reach_count"))
             .where(F.col("reach_count") >= min_reach))
 
 
+def position_explorer(games: DataFrame, plies: DataFrame) -> DataFrame:
+    """Per corpus, position and move played there: games, their result rates and the
+    mean evaluation, whatever the move order that led to the position.
+
+    A game counts once per position and move; every ply with an evaluation that
+    isn't a mate score counts in the mean.
+    """
+    rows = keyed_plies(plies.where(F.col("fen_before").isNotNull()), games, keep_orphans=False,
+                       game_columns=["result"])
+    score = F.when(~res.is_mate_score("eval_cp"), F.col("eval_cp"))
+    per_game = (rows.groupBy(*KEY, "result", fenf.normalize_fen("fen_before").alias("normalized_fen"),
+                             "san")
+                .agg(F.sum(score).alias("_sum"), F.count(score).alias("_n")))
+    return (per_game.groupBy("corpus_id", "normalized_fen", "san")
+            .agg(*res.result_rates(count_name="games"),
+                 F.try_divide(F.sum("_sum"), F.sum("_n")).alias("avg_eval_cp")))
+
+
+def material_lead_scores(games: DataFrame, plies: DataFrame) -> DataFrame:
+    """Per corpus and size of a material lead: how often games reached it, and the mean
+    score of the side that was ahead (White when even).  A game counts once for each
+    distinct pair of lead and stronger side."""
+    leads = (plies.where(F.col("fen_before").isNotNull())
+             .select(*KEY, fenf.material_lead("fen_before").alias("lead"),
+                     fenf.stronger_is_white("fen_before").alias("_white")))
+    reached = attach_games(leads, games, keep_orphans=False, game_columns=["result"]).distinct()
+    return (reached.groupBy("corpus_id", "lead")
+            .agg(F.count(F.lit(1)).alias("cases"),
+                 F.avg(res.stronger_score("result", "_white")).alias("avg_score")))
+
+
 def sort_positions(df: DataFrame) -> DataFrame:
     return df.orderBy(F.desc("reach_count"), "normalized_fen")
 

@@ -47,6 +47,16 @@ def position_frequency(spark: SparkSession, root: str) -> DataFrame:
     return R.position_frequency(T.games(spark, root), T.plies(spark, root))
 
 
+def position_explorer(spark: SparkSession, root: str) -> DataFrame:
+    """Moves played in each position, with their results and mean evaluation."""
+    return R.position_explorer(T.games(spark, root), T.plies(spark, root))
+
+
+def material_lead_scores(spark: SparkSession, root: str) -> DataFrame:
+    """What a material lead is worth: the stronger side's mean score per size of lead."""
+    return R.material_lead_scores(T.games(spark, root), T.plies(spark, root))
+
+
 def positions_reached(spark: SparkSession, root: str) -> DataFrame:
     """Per game, the distinct positions reached after the first 12 plies."""
     return R.positions_reached(T.plies(spark, root), T.games(spark, root))

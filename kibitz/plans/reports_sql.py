@@ -42,6 +42,7 @@ def _material(fen: str) -> dict:
     out["sig"] = (f"CASE WHEN {ww} > {bw} THEN {ws} || 'v' || {bs} "
                   f"WHEN {bw} > {ww} THEN {bs} || 'v' || {ws} "
                   f"ELSE least({ws}, {bs}) || 'v' || greatest({ws}, {bs}) END")
+    out["ww"], out["bw"] = f"({ww})", f"({bw})"
     out["sw"] = f"({ww} >= {bw})"
     return out
 
@@ -228,3 +229,28 @@ SELECT t.corpus_id, t.total_games, t.date_from, t.date_to, t.draw_rate, t.avg_pl
   coalesce(c.items, []) AS first_moves
 FROM t LEFT JOIN a USING (corpus_id) LEFT JOIN b USING (corpus_id) LEFT JOIN c USING (corpus_id)
 """
+
+POSITION_EXPLORER_SQL = f"""
+WITH {_KEYS},
+x AS (SELECT corpus_id, game_id, {_nfen('fen_before')} AS normalized_fen, san, result, eval_cp
+      FROM p_game WHERE fen_before IS NOT NULL),
+r AS (SELECT corpus_id, normalized_fen, san, {_RATES.format(n='games')}
+      FROM (SELECT DISTINCT corpus_id, game_id, normalized_fen, san, result FROM x)
+      GROUP BY corpus_id, normalized_fen, san),
+e AS (SELECT corpus_id, normalized_fen, san,
+        avg(eval_cp) FILTER (WHERE abs(eval_cp) < 90000) AS avg_eval_cp
+      FROM x GROUP BY corpus_id, normalized_fen, san)
+SELECT r.*, e.avg_eval_cp FROM r JOIN e ON r.corpus_id = e.corpus_id
+  AND r.normalized_fen = e.normalized_fen AND r.san IS NOT DISTINCT FROM e.san
+"""
+
+MATERIAL_LEAD_SCORES_SQL = f"""
+WITH {_KEYS},
+x AS (SELECT DISTINCT corpus_id, game_id, result, abs({_M['ww']} - {_M['bw']})::INTEGER AS lead,
+        {_M['sw']} AS white FROM p_game WHERE fen_before IS NOT NULL)
+SELECT corpus_id, lead, count(*)::BIGINT AS cases,
+  avg(CASE WHEN result = '1-0' THEN CASE WHEN white THEN 1.0 ELSE 0.0 END
+           WHEN result = '0-1' THEN CASE WHEN white THEN 0.0 ELSE 1.0 END ELSE 0.5 END)::DOUBLE
+    AS avg_score
+FROM x GROUP BY corpus_id, lead
+"""

@@ -38,6 +38,13 @@ PLIES = T.StructType([
     T.StructField("clock_ms", T.IntegerType()),
 ])
 
+GAME_PLAYERS = T.StructType([
+    T.StructField("corpus_id", T.StringType()),
+    T.StructField("game_id", T.StringType()),
+    T.StructField("white", T.StringType()),
+    T.StructField("black", T.StringType()),
+])
+
 PGN_LINES = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -89,6 +96,7 @@ SUMMARY_ITEM = T.ArrayType(T.StructType([
 TABLES = {
     "parsed_games": GAMES,
     "parsed_plies": PLIES,
+    "game_players": GAME_PLAYERS,
     "pgn_lines": PGN_LINES,
     "corpus_specs": CORPUS_SPECS,
     "job_runs": JOB_RUNS,

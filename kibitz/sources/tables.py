@@ -25,6 +25,10 @@ def plies(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "parsed_plies")
 
 
+def game_players(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "game_players")
+
+
 def pgn_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "pgn_lines")
 

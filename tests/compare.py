@@ -9,7 +9,7 @@ from datetime import date, datetime
 import duckdb
 
 TABLES = ["parsed_games", "parsed_plies", "pgn_lines", "corpus_specs", "job_runs",
-          "analysis_requests"]
+          "analysis_requests", "game_players"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
