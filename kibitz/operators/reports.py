@@ -16,6 +16,7 @@ from kibitz.functions import fen as fenf
 from kibitz.functions import results as res
 from kibitz.operators.keys import attach_games, keyed_plies
 from kibitz.schemas import KEY
+from kibitz.session import use_checkpoint_dir
 
 DEFAULT_BOOK_PLIES = 0
 DEFAULT_MIN_REACH = 1
@@ -58,6 +59,25 @@ def top_openings(games: DataFrame, k: int = 10) -> DataFrame:
                       "white_win_rate", "black_win_rate", "draw_rate")
 
 
+def numbered(df: DataFrame, group: list[str], order: list, name: str = "place") -> DataFrame:
+    """Number the rows of each group from 1 in the given order.
+
+    The rows are sorted once over all tasks and kept in a checkpoint; a row's number
+    is its place in its task plus the group's rows in earlier tasks.  So a
+    group of any size is numbered without passing through one task.
+    """
+    use_checkpoint_dir(df.sparkSession)
+    rows = (df.orderBy(*group, *order).withColumn("_id", F.monotonically_increasing_id())
+            .withColumn("_task", F.shiftright("_id", 33)).checkpoint())
+    earlier = Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy(*group, "_task").agg(F.min("_id").alias("_task_start"),
+                                           F.count(F.lit(1)).alias("_task_rows"))
+              .withColumn("_rows_before", F.coalesce(F.sum("_task_rows").over(earlier), F.lit(0))))
+    return (rows.join(starts, [*group, "_task"])
+            .withColumn(name, F.col("_id") - F.col("_task_start") + F.col("_rows_before") + 1)
+            .drop("_id", "_task", "_task_start", "_task_rows", "_rows_before"))
+
+
 def sort_openings(df: DataFrame) -> DataFrame:
     return df.orderBy(F.desc("game_count"), "eco", "opening_name")
 

@@ -3,8 +3,8 @@ plies, and the position backfill for corpora ingested without replay.
 
 The parsed and sliced games are kept (memory, spilling to disk) for the two
 writes that read them, so each game is parsed and replayed once per run.
-Writes replace only the corpora of the run, so a rerun after a stop leaves
-the same files.
+Writes replace the corpora of the run whole and leave others alone, so a rerun
+after a stop, or with a narrower spec, leaves exactly its own rows.
 """
 
 from __future__ import annotations
@@ -42,10 +42,11 @@ def run_ingest(spark: SparkSession, root: str, dest: str, corpora: list[str] | N
     try:
         games = ingest.games_table(kept)
         plies = ingest.plies_table(kept)
-        sinks.write_corpus(games, plies, dest)
+        sinks.write_corpus(games, plies, dest, specs)
         rejected = quarantine_from_texts(texts, lines).join(
             lines.select("file_name", "corpus_id").distinct(), "file_name")
-        sinks.write_report(rejected, dest, "quarantine")
+        sinks.write_report(rejected, dest, "quarantine",
+                           lines.select("corpus_id").union(specs.select("corpus_id")))
         stats = (rejected
                  .join(specs.select("corpus_id"), "corpus_id", "left_semi")
                  .where(F.col("reason") == "no_tags").count())
@@ -59,10 +60,10 @@ def run_ingest(spark: SparkSession, root: str, dest: str, corpora: list[str] | N
 
 def read_stored(spark: SparkSession, dest: str, corpus_id: str | None = None
                 ) -> tuple[DataFrame, DataFrame]:
-    """Games and plies written by :func:`run_ingest`, with their declared schemas;
+    """Games and plies as :func:`run_ingest` last stored them;
     with ``corpus_id`` only that corpus's partitions are read."""
-    games = spark.read.schema(GAMES).parquet(f"{dest}/games").select(*GAMES.names)
-    plies = spark.read.schema(PLIES).parquet(f"{dest}/plies").select(*PLIES.names)
+    games = sinks.read_current(spark, f"{dest}/games").select(*GAMES.names)
+    plies = sinks.read_current(spark, f"{dest}/plies").select(*PLIES.names)
     if corpus_id is not None:
         games = games.where(F.col("corpus_id") == corpus_id)
         plies = plies.where(F.col("corpus_id") == corpus_id)
@@ -84,5 +85,5 @@ def backfill_positions(spark: SparkSession, root: str, dest: str) -> DataFrame:
                       F.coalesce("_uci", "uci").alias("uci"),
                       F.coalesce("_fen", "fen_before").alias("fen_before"),
                       "eval_cp", "clock_ms"))
-    sinks.write_report(filled, dest, "plies")
-    return spark.read.schema(PLIES).parquet(f"{dest}/plies").select(*PLIES.names)
+    sinks.write_report(filled, dest, "plies", touched)
+    return sinks.read_current(spark, f"{dest}/plies")

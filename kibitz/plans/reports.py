@@ -112,4 +112,5 @@ def corpus_summary(spark: SparkSession, root: str) -> DataFrame:
 def store_corpus_summary(spark: SparkSession, root: str, dest: str) -> None:
     """Store one summary row per corpus under ``dest/summary``; a rerun replaces it."""
     from kibitz.sources.sinks import write_report
-    write_report(corpus_summary(spark, root), dest, "summary")
+    summary = corpus_summary(spark, root)
+    write_report(summary, dest, "summary", summary)

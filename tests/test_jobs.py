@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from compare import rows_of_spark
 from kibitz.plans import analysis_job, ingest_job, raw
 from kibitz.schemas import PLIES
+from kibitz.sources import sinks
 
 
 def test_ingest_job_writes_and_reruns(spark, data_dir, scratch_dir):
@@ -25,10 +26,10 @@ def test_ingest_job_writes_and_reruns(spark, data_dir, scratch_dir):
     ingest_job.run_ingest(spark, root, scratch_dir)
     again, _ = ingest_job.read_stored(spark, scratch_dir)
     assert rows_of_spark(again.select(*raw.ingest.assemble.GAME_COLUMNS)) == want_games
-    assert os.path.isdir(os.path.join(scratch_dir, "games"))
-    parts = os.listdir(os.path.join(scratch_dir, "games"))
-    assert all(p.startswith("corpus_id=") or p.startswith("_") or p.startswith(".")
-               for p in parts)
+    rows = os.path.join(scratch_dir, "games", "rows")
+    versions = [p for p in os.listdir(rows) if p.startswith("version=")]
+    assert len(versions) == 2
+    assert all(p.startswith("corpus_id=") for v in versions for p in os.listdir(os.path.join(rows, v)))
 
 
 def test_ingest_one_corpus_leaves_others(spark, data_dir, scratch_dir):
@@ -48,14 +49,16 @@ def test_analysis_job_records_runs_and_raises(spark, data_dir, scratch_dir):
         analysis_job.run_analysis(spark, root, scratch_dir, application="test-app")
     runs = spark.read.parquet(f"{scratch_dir}/runs")
     resolved = analysis_job.analyze_corpus(spark, root)
+    assert rows_of_spark(runs.select("job_id", "corpus_id", "status", "error")) == \
+        rows_of_spark(resolved.select("job_id", "corpus_id", "status", "error"))
     assert runs.count() == resolved.count()
     assert runs.where("status = 'failed'").count() == resolved.where("status = 'failed'").count()
-    summaries = spark.read.parquet(f"{scratch_dir}/summary").count()
+    summaries = sinks.read_current(spark, f"{scratch_dir}/summary").count()
     with pytest.raises(RuntimeError):
         analysis_job.run_analysis(spark, root, scratch_dir, application="test-app")
     # The rerun appends run records but stores one summary per corpus.
     assert spark.read.parquet(f"{scratch_dir}/runs").count() == 2 * resolved.count()
-    again = spark.read.parquet(f"{scratch_dir}/summary")
+    again = sinks.read_current(spark, f"{scratch_dir}/summary")
     assert again.count() == summaries == again.select("corpus_id").distinct().count()
 
 
@@ -66,3 +69,10 @@ def test_backfill_positions(spark, data_dir, scratch_dir):
     assert filled.where(F.col("fen_before").isNotNull()).join(
         found.select("corpus_id").distinct(), "corpus_id", "left_semi").count() == found.count()
     assert filled.schema == PLIES
+
+
+def test_missing_corpus_leaves_a_failed_record(spark, scratch_dir):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        analysis_job.run_analysis(spark, f"{scratch_dir}/nowhere", f"{scratch_dir}/reports")
+    runs = spark.read.parquet(f"{scratch_dir}/reports/runs").collect()
+    assert [r.status for r in runs] == ["failed"] and "PATH_NOT_FOUND" in runs[0].error

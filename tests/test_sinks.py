@@ -1,29 +1,44 @@
-"""Writers replace only the corpora they receive."""
+"""Stored tables hold exactly the last version of each corpus."""
 
 from __future__ import annotations
 
-import os
+from kibitz.operators.reports import numbered
+from kibitz.sources import sinks
 
-from pyspark.sql import functions as F
+ROWS = "corpus_id string, year_month string, n int"
 
-from kibitz.plans import analysis_job
-from kibitz.sources import sinks
+
+def _ids(spark, *ids):
+    return spark.createDataFrame([(i,) for i in ids], "corpus_id string")
+
+
+def _stored(spark, path):
+    return sorted(tuple(r) for r in sinks.read_current(spark, path).collect())
+
+
+def test_replaces_only_the_named_corpora_and_all_of_them(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    by = ("corpus_id", "year_month")
+    first = [("007", "2024-01", 1), ("007", "2024-02", 2), ("b", "2024-01", 3), ("c", "2024-01", 4)]
+    sinks.replace_corpora(spark.createDataFrame(first, ROWS), path, _ids(spark, "007", "b", "c"), by)
+    assert _stored(spark, path) == first
+    # 007 loses a month, b all its rows, and c isn't part of the run.
+    again = [("007", "2024-02", 5)]
+    sinks.replace_corpora(spark.createDataFrame(again, ROWS), path, _ids(spark, "007", "b"), by)
+    assert _stored(spark, path) == [("007", "2024-02", 5), ("c", "2024-01", 4)]
+
+
+def test_empty_table_keeps_its_columns(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    sinks.replace_corpora(spark.createDataFrame([], ROWS), path, _ids(spark, "a"))
+    assert sinks.read_current(spark, path).columns == ["corpus_id", "year_month", "n"]
+    assert _stored(spark, path) == []
 
 
-def test_publish_replaces_only_present_corpora(spark, data_dir, scratch_dir):
-    docs = analysis_job.publish_reports(spark, os.path.join(data_dir, "sf0.001"))
-    path = os.path.join(scratch_dir, "serving")
-    sinks.publish(docs, "parquet", path=path, partition_by=("report", "corpus_id"))
-    first = spark.read.parquet(path)
-    corpora = sorted(r.corpus_id for r in first.select("corpus_id").distinct().collect())
-    keep, redo = corpora[0], corpora[1]
-    before = {r.report: r.n for r in first.where(F.col("corpus_id") == keep)
-              .groupBy("report").agg(F.count(F.lit(1)).alias("n")).collect()}
-    # Republish one corpus with a single openings document.
-    one = docs.where((F.col("corpus_id") == redo) & (F.col("report") == "openings")).limit(1)
-    sinks.publish(one, "parquet", path=path, partition_by=("report", "corpus_id"))
-    after = spark.read.parquet(path)
-    assert after.where((F.col("corpus_id") == redo) & (F.col("report") == "openings")).count() == 1
-    kept = {r.report: r.n for r in after.where(F.col("corpus_id") == keep)
-            .groupBy("report").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert kept == before
+def test_numbers_groups_that_span_tasks(spark):
+    rows = spark.range(3000, numPartitions=6).selectExpr(
+        "if(id % 10 = 0, 'small', 'large') AS name", "id")
+    got = numbered(rows, ["name"], ["id"]).collect()
+    for name in ("small", "large"):
+        places = sorted((r.id, r.place) for r in got if r.name == name)
+        assert [p for _, p in places] == list(range(1, len(places) + 1))
