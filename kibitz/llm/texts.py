@@ -118,14 +118,14 @@ def column(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def join_grouped(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join with a table grouped by ``keys`` that can split a key with very many rows.
+def join_grouped(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join with a table grouped by ``keys`` that can split a key with very many rows.
 
     A grouped table is already dealt by its keys, and then adaptive execution
     can't split the join.  One more key, a hash of the others, has it dealt anew.
     """
     mark = F.xxhash64(*keys)
-    return rows.withColumn("_mark", mark).join(groups.withColumn("_mark", mark), [*keys, "_mark"]).drop("_mark")
+    return rows.withColumn("_mark", mark).join(groups.withColumn("_mark", mark), [*keys, "_mark"], how).drop("_mark")
 
 
 def with_text_column(docs: DataFrame, text: str, name: str, kind: T.DataType,

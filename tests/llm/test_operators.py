@@ -33,3 +33,12 @@ def test_repeated_passage_is_cut_at_its_original_offsets(spark):
     assert rows[1].removed == [] and rows[3].text is None
     assert rows[2].text == "Ça va.  Last."
     assert [tuple(r) for r in rows[2].removed] == [(7, 7 + len(passage))]
+
+
+def test_repeated_passage_is_found_without_whole_sentences(spark):
+    passage = " ".join(f"w{n}" for n in range(60))
+    docs = spark.createDataFrame([(1, f"One begins {passage} and ends."), (2, f"Another {passage} goes on."),
+                                  (3, f"Short {passage[:-4 * 11]} differs.")], "doc_id long, text string")
+    rows = {r.doc_id: r for r in passage_dedup.drop_repeated_passages(docs).collect()}
+    assert [rows[n].text for n in (1, 2)] == [f"One begins {passage} and ends.", "Another  goes on."]
+    assert rows[3].removed == []
