@@ -104,7 +104,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """Passages that occur earlier too: doc_id, body, start, end, n_words, kept_in.
 
     Any ``min_words`` consecutive words count as repeated if they also stand in a
-    document with a smaller id, wherever sentences or lines begin and end.
+    document with a smaller id, or before them in the same text without sharing
+    words with them; where sentences or lines begin and end does not matter.
     Overlapping and adjacent repeats form one passage.  ``start`` and ``end`` are
     character offsets in the original text, ``kept_in`` lists the ids of the first
     occurrences, and ``body`` is a hash of the text.  Null ids and null or empty
@@ -116,7 +117,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     source = docs.select(column(doc_id).alias("doc_id"), _body(text).alias("body"), column(text).alias("text")).where(
         "doc_id IS NOT NULL AND text IS NOT NULL")
     place = F.struct("doc_id", "body", "at")
-    later = F.col("doc_id") > F.col("first.doc_id")
+    same = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("body") == F.col("first.body"))
+    later = ~same | (F.col("at") >= F.col("first.at") + min_words)
 
     stretches = source.mapInArrow(_stretches(min_words), rows)
     firsts = stretches.groupBy(*keys).agg(F.min(place).alias("first"), F.count("*").alias("n"))

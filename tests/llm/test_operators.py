@@ -42,3 +42,11 @@ def test_repeated_passage_is_found_without_whole_sentences(spark):
     rows = {r.doc_id: r for r in passage_dedup.drop_repeated_passages(docs).collect()}
     assert [rows[n].text for n in (1, 2)] == [f"One begins {passage} and ends.", "Another  goes on."]
     assert rows[3].removed == []
+
+
+def test_repeats_within_one_document_are_cut(spark):
+    passage = " ".join(f"w{n}" for n in range(60))
+    docs = spark.createDataFrame([(1, f"Once {passage} then {passage} end."), (2, " ".join(["la"] * 130)),
+                                  (3, passage), (3, f"More {passage}")], "doc_id long, text string")
+    texts = [r.text for r in passage_dedup.drop_repeated_passages(docs).orderBy("doc_id", "text").collect()]
+    assert texts == [f"Once {passage} then  end.", " ".join(["la"] * 50) + " ", "", "More "]
