@@ -91,9 +91,10 @@ def line_deduplicated(spark: SparkSession, root: str) -> DataFrame:
                        F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
-def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Passages of at least 50 words that a document shares with earlier ones, by character offsets."""
-    return passage_dedup.repeated_passages(read(spark, root, "documents"))
+def passage_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """Passages cut from every document as repeats, by character offsets, and a digest of what is left."""
+    docs = passage_dedup.drop_repeated_passages(read(spark, root, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -130,3 +130,24 @@ def line_deduplicated(docs, least=10):
                 kept.append(line)
         result[doc] = (len(lines), len(lines) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest())
     return result
+
+
+def passage_deduplicated(docs, size=50):
+    """Cut every window of words that occurs earlier, unless it overlaps its first occurrence."""
+    first, result = {}, {}
+    for doc, text in sorted(docs):
+        words = list(BLANK_WORD.finditer(text or ""))
+        keys = [w[0].translate(LOWER) for w in words]
+        cuts = []
+        for at in range(len(words) - size + 1):
+            holder, start = first.setdefault(tuple(keys[at:at + size]), (doc, at))
+            if holder != doc or at >= start + size:
+                if cuts and at <= cuts[-1][1]:
+                    cuts[-1][1] = at + size
+                else:
+                    cuts.append([at, at + size])
+        removed = [(words[a].start(), words[b - 1].end()) for a, b in cuts]
+        edges = [0, *(edge for cut in removed for edge in cut), len(text or "")]
+        kept = "".join((text or "")[a:b] for a, b in zip(edges[::2], edges[1::2]))
+        result[doc] = (removed, None if text is None else hashlib.sha256(kept.encode()).hexdigest())
+    return result

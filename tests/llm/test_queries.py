@@ -75,6 +75,11 @@ def test_line_deduplicated(spark, root):
     assert by_key(queries.line_deduplicated(spark, root)) == expected
 
 
+def test_passage_deduplicated(spark, root):
+    expected = brute.passage_deduplicated(rows(spark, root, "documents", "doc_id", "text"))
+    assert by_key(queries.passage_deduplicated(spark, root)) == expected
+
+
 @pytest.mark.parametrize("query, label, folds, held", [
     (queries.quality_scores, "quality", 3, 1), (queries.toxicity_scores, "toxic", 5, 0)])
 def test_scores_are_probabilities_of_every_document(spark, root, query, label, folds, held):
