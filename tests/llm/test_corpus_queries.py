@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-import brute
+import corpus_brute as brute
 from kibitz.llm import queries
 
 SAMPLES = ["sf0.001", "odd"]
