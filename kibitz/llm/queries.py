@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kibitz.llm import (decontaminate, line_dedup, mixing, near_dedup, passage_dedup, quality, top_k, toxicity,
-                        url_filter, warc)
+from kibitz.llm import (decontaminate, graph_index, line_dedup, mixing, near_dedup, passage_dedup, quality, top_k,
+                        toxicity, url_filter, warc)
 from kibitz.llm.storage import shared_folder, stored
 
 URL_RULES = """VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
@@ -105,3 +105,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model, keep_text=False).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors found nearest by angle to every fiftieth vector."""
+    vectors = read(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    index = graph_index.build_index(vectors, "vec_id")
+    found = graph_index.nearest(index, vectors.where("vec_id % 50 = 0"), 5, "vec_id")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
