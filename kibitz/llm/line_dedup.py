@@ -1,68 +1,46 @@
 """Line deduplication across documents.
 
-Lines are normalised and hashed to 128 bits; per hash the number of documents is
-found from the smallest and largest document id, which combine before the
-shuffle.  Only positions of lines to drop return to the documents, which are
-reassembled from the rest.
+Lines are normalised and digested; per digest the number of documents is found from
+the smallest and largest document id, which combine before the shuffle.  Only
+positions of lines to drop return to the documents, which are reassembled from
+the rest.  All of it is Spark SQL.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import string
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kibitz.llm.texts import BLANK, LOWER, column, join_grouped, slices, span_hashes, text_bytes
+from kibitz.llm.texts import column, join_grouped
 
 MIN_LENGTH = 10
+BLANKS = " \t\n\x0b\x0c\r"
 
 
-def _line_keys(doc_id: str, text: str, min_length: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, text):
-                data, bounds = text_bytes(part.column(text))
-                data = LOWER[data]
-                breaks = np.flatnonzero(data == 0x0A)
-                # A line starts at each text's start and after each line feed.
-                owner = np.concatenate([np.arange(len(bounds) - 1), np.searchsorted(bounds, breaks, side="right") - 1])
-                starts = np.concatenate([bounds[:-1], breaks + 1])
-                order = np.lexsort((starts, owner))
-                owner, starts = owner[order], starts[order]
-                ends = np.append(starts[1:] - 1, bounds[-1])
-                last = np.append(owner[1:] != owner[:-1], True)
-                ends[last] = bounds[owner[last] + 1]
-                number = np.arange(len(starts)) - np.searchsorted(owner, owner)
-                solid = np.append(np.flatnonzero(~BLANK[data]), len(data))
-                first = np.minimum(solid[np.searchsorted(solid, starts)], ends)
-                final = np.where(first < ends, solid[np.searchsorted(solid, ends) - 1] + 1, first)
-                characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-                long = characters[final] - characters[first] >= min_length
-                first, final = first[long], final[long]
-                yield pa.RecordBatch.from_arrays([
-                    part.column(doc_id).take(pa.array(owner[long])), pa.array(number[long].astype(np.int32)),
-                    *(pa.array(span_hashes(data, first, final, lane).view(np.int64)) for lane in (0, 1))],
-                    ["doc_id", "line", "key_1", "key_2"])
-    return run
+def _body(text: str) -> Column:
+    """Tells rows with equal ids but different texts apart."""
+    return F.xxhash64(column(text))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    min_length: int = MIN_LENGTH) -> DataFrame:
-    """(doc_id, line) of each line whose key an earlier document holds; lines count from 0.
+    """(doc_id, body, line) of each line whose key an earlier document holds; lines count from 0.
 
     A key is the line without blanks at both ends, A-Z lower-cased; keys of fewer
     than ``min_length`` characters never count.  Earlier means a smaller id.
+    ``body`` is a hash of the document's text.
     """
-    kind = docs.schema[doc_id].dataType.simpleString()
-    source = docs.select(column(doc_id), column(text)).where(column(doc_id).isNotNull() & column(text).isNotNull())
-    lines = source.mapInArrow(_line_keys(doc_id, text, min_length),
-                              f"doc_id {kind}, line int, key_1 long, key_2 long")
-    shared = (lines.groupBy("key_1", "key_2").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("latest"))
-              .where("keeper < latest").select("key_1", "key_2", "keeper"))
-    return join_grouped(lines, shared, ["key_1", "key_2"]).where("doc_id > keeper").select("doc_id", "line")
+    source = docs.where(column(doc_id).isNotNull() & column(text).isNotNull())
+    lines = source.select(column(doc_id).alias("doc_id"), _body(text).alias("body"),
+                          F.posexplode(F.split(column(text), "\n")).alias("line", "content"))
+    key = F.translate(F.btrim("content", F.lit(BLANKS)), string.ascii_uppercase, string.ascii_lowercase)
+    lines = lines.withColumn("content", key).where(F.length("content") >= min_length).select(
+        "doc_id", "body", "line", F.unhex(F.left(F.sha2("content", 256), F.lit(32))).alias("key"))
+    shared = (lines.groupBy("key").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("latest"))
+              .where("keeper < latest").select("key", "keeper"))
+    return join_grouped(lines, shared, ["key"]).where("doc_id > keeper").select("doc_id", "body", "line")
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -72,18 +50,20 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     Each key of at least ``min_length`` characters stays only in the smallest
     document id that holds it, there with all its lines.  Other lines stay in
     order.  Null or empty texts are one empty line and become empty.  Documents
-    with a null id keep all lines; rows with equal ids count as one document.
+    with a null id keep all lines; rows with equal ids count as one document, but each
+    loses lines of its own text only.
     Other columns stay; a column ``lines`` is replaced.
     """
-    drops = (repeated_lines(docs, doc_id, text, min_length).groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.collect_set("line").alias("_drops")))
+    drops = (repeated_lines(docs, doc_id, text, min_length)
+             .groupBy(F.col("doc_id").alias("_id"), F.col("body").alias("_body")).agg(F.collect_set("line").alias("_drops")))
     split = F.split(F.coalesce(column(text), F.lit("")), "\n")
     numbers = F.sequence(F.lit(0), F.size(split) - 1)
     kept = F.array_except(numbers, F.col("_drops"))
     rest = F.when(F.col("_drops").isNull(), F.coalesce(column(text), F.lit(""))).otherwise(
         F.array_join(F.transform(kept, lambda n: F.get(F.col("_split"), n)), "\n"))
     others = [c for c in docs.columns if c != "lines"]
-    joined = docs.join(drops, column(doc_id) == F.col("_id"), "left").withColumn("_split", split)
+    same = (column(doc_id) == F.col("_id")) & (_body(text) == F.col("_body"))
+    joined = docs.join(drops, same, "left").withColumn("_split", split)
     return joined.select(
         *(rest.alias(c) if c == text else column(c) for c in others),
         F.struct(F.size("_split").cast("long").alias("total"),

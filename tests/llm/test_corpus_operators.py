@@ -50,3 +50,19 @@ def test_repeats_within_one_document_are_cut(spark):
                                   (3, passage), (3, f"More {passage}")], "doc_id long, text string")
     texts = [r.text for r in passage_dedup.drop_repeated_passages(docs).orderBy("doc_id", "text").collect()]
     assert texts == [f"Once {passage} then  end.", " ".join(["la"] * 50) + " ", "", "More "]
+
+
+def test_lines_that_only_look_alike_to_a_simple_hash_stay(spark):
+    # The Thue-Morse sequence and its complement have equal polynomial hashes modulo powers of two.
+    ones = [bin(n).count("1") % 2 for n in range(4096)]
+    lines = ["".join("ab"[one] for one in ones), "".join("ba"[one] for one in ones)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert [r.text for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()] == lines
+
+
+def test_rows_with_one_id_lose_only_their_own_lines(spark):
+    docs = spark.createDataFrame([(1, "A shared line.", 0), (2, " a SHARED line.\t\nunique below", 1), (2, "unique first line\nx", 2),
+                                  (3, None, 3), (None, "a shared line.", 4), (4, "short\nshort", 5)], "doc_id long, text string, lines int")
+    found = {(r.doc_id, r.text, *r.lines) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {(1, "A shared line.", 1, 0), (2, "unique below", 2, 1), (2, "unique first line\nx", 2, 0), (3, "", 1, 0),
+                     (None, "a shared line.", 1, 0), (4, "short\nshort", 2, 0)}
