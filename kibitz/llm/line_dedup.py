@@ -35,9 +35,12 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     source = docs.where(column(doc_id).isNotNull() & column(text).isNotNull())
     lines = source.select(column(doc_id).alias("doc_id"), _body(text).alias("body"),
                           F.posexplode(F.split(column(text), "\n")).alias("line", "content"))
-    key = F.translate(F.btrim("content", F.lit(BLANKS)), string.ascii_uppercase, string.ascii_lowercase)
-    lines = lines.withColumn("content", key).where(F.length("content") >= min_length).select(
-        "doc_id", "body", "line", F.unhex(F.left(F.sha2("content", 256), F.lit(32))).alias("key"))
+    trimmed = F.btrim("content", F.lit(BLANKS))
+    # Only A-Z change; where all characters are ASCII, lower() does just that and is much faster.
+    key = F.when(F.octet_length(trimmed) == F.length(trimmed), F.lower(trimmed)).otherwise(
+        F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase))
+    lines = lines.where(F.length(trimmed) >= min_length).select(
+        "doc_id", "body", "line", F.unhex(F.left(F.sha2(key, 256), F.lit(32))).alias("key"))
     shared = (lines.groupBy("key").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("latest"))
               .where("keeper < latest").select("key", "keeper"))
     return join_grouped(lines, shared, ["key"]).where("doc_id > keeper").select("doc_id", "body", "line")

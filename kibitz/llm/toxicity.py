@@ -203,7 +203,10 @@ def _presence_table(rows: np.ndarray, words: np.ndarray, firsts: np.ndarray, tox
 
 
 def train(texts: list[str], toxic: np.ndarray, seed: int = 11) -> ToxicityModel:
-    """Fit on labelled texts: half of them teach the word machine, the others the document curve."""
+    """Fit on labelled texts: half of them teach the word machine, the others the document curve.
+
+    Without labels all texts count as clean.
+    """
     random = np.random.default_rng(seed)
     half = random.permutation(len(texts)) % 2 == 0
     teach = pa.array([t for t, h in zip(texts, half) if h], pa.string())
@@ -236,7 +239,8 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 11) -> ToxicityModel:
             model.table, model.bias = fold(landmarks, root @ weights[:-1]), float(weights[-1])
             margins = weigh(rows, model.table) + model.bias
     rest = pa.array([t for t, h in zip(texts, half) if not h], pa.string())
-    model.curve = fit_curve(model.worst_words(rest), toxic[~half])
+    if len(rest):
+        model.curve = fit_curve(model.worst_words(rest), toxic[~half])
     return model
 
 

@@ -1,6 +1,6 @@
 """Operators on small rows that the tests make up: ties, nulls, empty tables and name clashes."""
 
-from kibitz.llm import decontaminate, line_dedup, passage_dedup
+from kibitz.llm import decontaminate, line_dedup, passage_dedup, toxicity
 
 PHRASE = "one two three four five six seven eight nine ten"
 
@@ -66,3 +66,10 @@ def test_rows_with_one_id_lose_only_their_own_lines(spark):
     found = {(r.doc_id, r.text, *r.lines) for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert found == {(1, "A shared line.", 1, 0), (2, "unique below", 2, 1), (2, "unique first line\nx", 2, 0), (3, "", 1, 0),
                      (None, "a shared line.", 1, 0), (4, "short\nshort", 2, 0)}
+
+
+def test_without_labels_all_texts_are_clean(spark):
+    docs = spark.createDataFrame([(1, "Some words."), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    assert all(r.toxicity < 0.5 for r in scored.collect())
