@@ -14,12 +14,12 @@ after each round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kibitz.functions import fen as fenf
 from kibitz.functions import results as res
-from kibitz.operators.keys import attach_games
+from kibitz.operators.history import with_history
 from kibitz.schemas import KEY
 
 MIN_REACH = 5
@@ -28,12 +28,10 @@ MIN_REACH = 5
 def position_score_backup(plies: DataFrame, games: DataFrame, min_reach: int = MIN_REACH) -> DataFrame:
     """Per corpus and frequent position: games reaching it, the empirical score for
     the side to move, and the score backed up through the move graph."""
-    rows = attach_games(plies.where(F.col("fen_before").isNotNull())
+    rows = with_history(plies.where(F.col("fen_before").isNotNull())
                         .select(*KEY, "ply", fenf.normalize_fen("fen_before").alias("pos")),
-                        games, keep_orphans=False, game_columns=["result"]).distinct()
-    w = Window.partitionBy(*KEY).orderBy("ply", "pos")
-    rows = (rows.withColumn("_next", F.lead("pos").over(w))
-            .withColumn("_next_ply", F.lead("ply").over(w)))
+                        games, keep_orphans=False, game_columns=["result"],
+                        latest={"_before": F.struct("ply", "pos")})
     to_move_white = F.get(F.split(F.col("pos"), " "), 1) == "w"
     score = F.when(to_move_white, res.white_score("result")).otherwise(1 - res.white_score("result"))
     nodes = (rows.groupBy("corpus_id", "game_id", "pos", score.alias("_s")).agg(F.min("ply").alias("_ply"))
@@ -41,8 +39,8 @@ def position_score_backup(plies: DataFrame, games: DataFrame, min_reach: int = M
              .agg(F.count(F.lit(1)).alias("reach_count"), F.avg("_s").alias("empirical_score"),
                   F.min("_ply").alias("first_ply"))
              .where(F.col("reach_count") >= min_reach))
-    edges = (rows.where(F.col("_next_ply") == F.col("ply") + 1)
-             .select("corpus_id", "pos", F.col("_next").alias("child")).distinct())
+    edges = (rows.where(F.col("_before.ply") == F.col("ply") - 1)
+             .select("corpus_id", F.col("_before.pos").alias("pos"), F.col("pos").alias("child")).distinct())
     spark = plies.sparkSession
     from kibitz.session import use_checkpoint_dir
     use_checkpoint_dir(spark)

@@ -5,8 +5,8 @@ and files delivered twice repeat rows exactly.  The reports count an exact
 repeat once and leave ambiguous keys out of both tables, since such keys make
 joins fan out and per-game windows mix games.
 
-Everything here is one shuffle keyed by (corpus_id, game_id) with map-side
-partial aggregation, so a hot id collapses before it is shuffled.
+Games collapse map-side before their one shuffle by key.  Rows that hang on a game
+can be many for one id, so they are dealt by key and slice.
 """
 
 from __future__ import annotations
@@ -38,26 +38,42 @@ def unique_games(games: DataFrame) -> DataFrame:
     return key_status(games).where("unique_key").drop("unique_key")
 
 
+#: A game id's rows are dealt to this many slices, so that one with very many rows is not one task.
+SLICES = 8
+SLICED_KEY = [*KEY, "_slice"]
+
+
 def attach_games(rows: DataFrame, games: DataFrame, keep_orphans: bool,
-                 game_columns: list[str] | tuple[str, ...] = ()) -> DataFrame:
+                 game_columns: list[str] | tuple[str, ...] = (),
+                 spread: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Rows keyed by (corpus_id, game_id) without ambiguous keys, with game columns.
 
     ``keep_orphans`` keeps rows whose game row is missing (their game columns
     are null); otherwise only rows of a stored, unambiguous game remain.  The
-    join is keyed by game, so later per-game distincts, windows and groupings
-    reuse its partitioning instead of shuffling again.
+    join is keyed by game, so later per-game distincts and groupings reuse its
+    partitioning instead of shuffling again.
+
+    With ``spread``, rows of a game that differ in these columns may go to
+    different tasks: they are dealt by ``SLICED_KEY``, whose last column stays in
+    the result.  Groupings by ``SLICED_KEY`` and all ``spread`` columns need no shuffle.
     """
     status = key_status(games).select(*KEY, "unique_key", *game_columns)
+    keys = KEY
+    if spread:
+        keys = SLICED_KEY
+        rows = rows.withColumn("_slice", F.pmod(F.xxhash64(*spread), F.lit(SLICES)).cast("int"))
+        status = status.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
     if keep_orphans:
-        joined = (rows.join(status, KEY, "left")
+        joined = (rows.join(status, keys, "left")
                   .where(F.col("unique_key").isNull() | F.col("unique_key")))
     else:
-        joined = rows.join(status.where("unique_key"), KEY, "inner")
+        joined = rows.join(status.where("unique_key"), keys, "inner")
     return joined.drop("unique_key")
 
 
 def keyed_plies(plies: DataFrame, games: DataFrame, keep_orphans: bool,
-                game_columns: list[str] | tuple[str, ...] = ()) -> DataFrame:
+                game_columns: list[str] | tuple[str, ...] = (),
+                spread: list[str] | tuple[str, ...] = ("ply",)) -> DataFrame:
     """Plies with exact repeats removed and ambiguous game keys left out
     (see :func:`attach_games`)."""
-    return attach_games(plies, games, keep_orphans, game_columns).distinct()
+    return attach_games(plies, games, keep_orphans, game_columns, spread).distinct()

@@ -8,12 +8,12 @@ the busiest player costs no more than a partial sum in each task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kibitz.functions import results as res
-from kibitz.operators.keys import keyed_plies, unique_games
-from kibitz.operators.reports import _by_ply
+from kibitz.operators.history import own_reading, side_readings, with_history
+from kibitz.operators.keys import unique_games
 from kibitz.schemas import KEY
 
 #: Names that stand for no player.
@@ -65,11 +65,10 @@ def side_accuracy(plies: DataFrame, games: DataFrame) -> DataFrame:
     Losses compare a ply that has a position and an evaluation with the last such
     ply before it; think times need two readings of one side's clock in a row.
     """
-    rows = keyed_plies(plies, games, keep_orphans=False, game_columns=["increment_ms"])
     counted = F.col("fen_before").isNotNull() & F.col("eval_cp").isNotNull()
-    before = _by_ply(*KEY).rowsBetween(Window.unboundedPreceding, -1)
-    rows = (rows.withColumn("_eval", F.last(F.when(counted, F.col("eval_cp")), True).over(before))
-            .withColumn("_clock", F.lag("clock_ms").over(_by_ply(*KEY, "side")))
+    rows = with_history(plies, games, keep_orphans=False, game_columns=["increment_ms"], latest={
+        "_eval": F.when(counted, F.col("eval_cp")), **side_readings("clock_ms")})
+    rows = (rows.withColumn("_clock", own_reading("clock_ms"))
             .withColumn("_loss", F.when(counted & F.col("_eval").isNotNull(),
                                         res.cp_loss("_eval", "eval_cp", "side")))
             .withColumn("_think", F.when(F.col("clock_ms").isNotNull(),

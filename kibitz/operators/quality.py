@@ -96,7 +96,8 @@ def replay_coverage(plies: DataFrame, specs: DataFrame) -> DataFrame:
 def annotation_coverage(plies: DataFrame, games: DataFrame) -> DataFrame:
     """Per corpus and speed class: games with plies, games with any evaluation,
     plies, evaluation and clock shares, and mate scores."""
-    rows = attach_games(plies, games, keep_orphans=False, game_columns=["time_control"]).distinct()
+    rows = attach_games(plies, games, keep_orphans=False, game_columns=["time_control"],
+                        spread=["ply"]).distinct()
     per_game = rows.groupBy(*KEY, "time_control").agg(
         F.count(F.lit(1)).alias("_plies"),
         F.count("eval_cp").alias("_evals"),

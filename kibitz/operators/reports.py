@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from kibitz.functions import fen as fenf
 from kibitz.functions import results as res
-from kibitz.operators.keys import attach_games, keyed_plies
+from kibitz.operators.history import own_reading, side_readings, with_history
+from kibitz.operators.keys import SLICED_KEY, attach_games, keyed_plies
 from kibitz.schemas import KEY
 from kibitz.session import use_checkpoint_dir
 
@@ -84,27 +85,28 @@ def sort_openings(df: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- endgames
 
-def _endgame_items(plies: DataFrame) -> DataFrame:
-    p = plies.where(F.col("fen_before").isNotNull())
-    return (p.select(*KEY, "ply", F.col("fen_before").alias("_fen"))
-            .where(fenf.is_endgame("_fen"))
-            .select(*KEY, "ply", fenf.material_signature("_fen").alias("material_signature"),
-                    fenf.stronger_is_white("_fen").alias("stronger_is_white")))
+ENDGAME = ["material_signature", "stronger_is_white"]
+
+
+def _endgame_plies(plies: DataFrame) -> DataFrame:
+    return (plies.where(F.col("fen_before").isNotNull() & fenf.is_endgame("fen_before"))
+            .withColumns({"material_signature": fenf.material_signature("fen_before"),
+                          "stronger_is_white": fenf.stronger_is_white("fen_before")}))
 
 
 def endgames_reached(plies: DataFrame, games: DataFrame) -> DataFrame:
     """Per game, each distinct (endgame signature, stronger side) it reached, with
     the first ply showing it and how many plies show it."""
-    rows = keyed_plies(plies.where(F.col("fen_before").isNotNull()), games, keep_orphans=True)
-    return (_endgame_items(rows)
-            .groupBy(*KEY, "material_signature", "stronger_is_white")
-            .agg(F.min("ply").alias("first_ply"), F.count(F.lit(1)).alias("plies_in")))
+    rows = keyed_plies(_endgame_plies(plies), games, keep_orphans=True, spread=ENDGAME)
+    return (rows.groupBy(*SLICED_KEY, *ENDGAME)
+            .agg(F.min("ply").alias("first_ply"), F.count(F.lit(1)).alias("plies_in"))
+            .drop("_slice"))
 
 
 def _endgame_outcomes(plies: DataFrame, games: DataFrame, game_columns: list[str]) -> DataFrame:
-    items = _endgame_items(plies).drop("ply")
-    joined = attach_games(items, games, keep_orphans=False,
-                          game_columns=["result", *game_columns]).distinct()
+    items = _endgame_plies(plies).select(*KEY, *ENDGAME)
+    joined = attach_games(items, games, keep_orphans=False, game_columns=["result", *game_columns],
+                          spread=ENDGAME).distinct()
     return joined.withColumn("_outcome", res.stronger_outcome("result", "stronger_is_white"))
 
 
@@ -144,10 +146,11 @@ def positions_reached(plies: DataFrame, games: DataFrame,
     """Per game, each distinct position reached after ``book_plies``, with the first
     ply reaching it and the number of plies (repetitions) showing it."""
     p = plies.where(F.col("fen_before").isNotNull() & (F.col("ply") > book_plies))
-    rows = keyed_plies(p, games, keep_orphans=True)
-    return (rows.select(*KEY, "ply", fenf.normalize_fen("fen_before").alias("normalized_fen"))
-            .groupBy(*KEY, "normalized_fen")
-            .agg(F.min("ply").alias("first_ply"), F.count(F.lit(1)).alias("times")))
+    p = p.withColumn("normalized_fen", fenf.normalize_fen("fen_before"))
+    rows = keyed_plies(p, games, keep_orphans=True, spread=["normalized_fen"])
+    return (rows.groupBy(*SLICED_KEY, "normalized_fen")
+            .agg(F.min("ply").alias("first_ply"), F.count(F.lit(1)).alias("times"))
+            .drop("_slice"))
 
 
 def position_frequency(games: DataFrame, plies: DataFrame,
@@ -164,7 +167,8 @@ def position_frequency(games: DataFrame, plies: DataFrame,
     """
     reached = (plies.where(F.col("fen_before").isNotNull() & ~res.is_in_book("ply", book_plies))
                .select(*KEY, fenf.normalize_fen("fen_before").alias("normalized_fen")))
-    joined = attach_games(reached, games, keep_orphans=False, game_columns=["result"]).distinct()
+    joined = attach_games(reached, games, keep_orphans=False, game_columns=["result"],
+                          spread=["normalized_fen"]).distinct()
     return (joined.groupBy("corpus_id", "normalized_fen")
             .agg(*res.result_rates(count_name="reach_count"))
             .where(F.col("reach_count") >= min_reach))
@@ -177,11 +181,12 @@ def position_explorer(games: DataFrame, plies: DataFrame) -> DataFrame:
     A game counts once per position and move; every ply with an evaluation that
     isn't a mate score counts in the mean.
     """
-    rows = keyed_plies(plies.where(F.col("fen_before").isNotNull()), games, keep_orphans=False,
-                       game_columns=["result"])
+    p = (plies.where(F.col("fen_before").isNotNull())
+         .withColumn("normalized_fen", fenf.normalize_fen("fen_before")))
+    rows = keyed_plies(p, games, keep_orphans=False, game_columns=["result"],
+                       spread=["normalized_fen"])
     score = F.when(~res.is_mate_score("eval_cp"), F.col("eval_cp"))
-    per_game = (rows.groupBy(*KEY, "result", fenf.normalize_fen("fen_before").alias("normalized_fen"),
-                             "san")
+    per_game = (rows.groupBy(*SLICED_KEY, "result", "normalized_fen", "san")
                 .agg(F.sum(score).alias("_sum"), F.count(score).alias("_n")))
     return (per_game.groupBy("corpus_id", "normalized_fen", "san")
             .agg(*res.result_rates(count_name="games"),
@@ -195,7 +200,8 @@ def material_lead_scores(games: DataFrame, plies: DataFrame) -> DataFrame:
     leads = (plies.where(F.col("fen_before").isNotNull())
              .select(*KEY, fenf.material_lead("fen_before").alias("lead"),
                      fenf.stronger_is_white("fen_before").alias("_white")))
-    reached = attach_games(leads, games, keep_orphans=False, game_columns=["result"]).distinct()
+    reached = attach_games(leads, games, keep_orphans=False, game_columns=["result"],
+                           spread=["lead", "_white"]).distinct()
     return (reached.groupBy("corpus_id", "lead")
             .agg(F.count(F.lit(1)).alias("cases"),
                  F.avg(res.stronger_score("result", "_white")).alias("avg_score")))
@@ -207,11 +213,6 @@ def sort_positions(df: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- moves
 
-def _by_ply(*partition: str):
-    return Window.partitionBy(*partition).orderBy("ply", "san", "uci", "fen_before",
-                                                  "eval_cp", "clock_ms")
-
-
 def loss_rows(plies: DataFrame, games: DataFrame, keep_orphans: bool = True,
               game_columns: list[str] | tuple[str, ...] = (),
               threshold: int = res.BLUNDER_CP, eval_cap: int | None = None,
@@ -220,18 +221,16 @@ def loss_rows(plies: DataFrame, games: DataFrame, keep_orphans: bool = True,
     retained ply in their game, with the mover's centipawn loss.
 
     ``prev_eval`` is the evaluation of the game's previous retained ply and
-    ``prev_clock`` the clock of the same side's previous retained ply.  Both
-    windows are keyed by game, the same key as the join before them, so they
-    add sorts but no shuffle.  ``eval_cap`` clips evaluations (mate scores
+    ``prev_clock`` the clock of the same side's previous retained ply.  ``eval_cap`` clips evaluations (mate scores
     included) to +/- the cap before the loss is taken; ``adjacent_only``
     keeps a previous evaluation only when it belongs to the immediately
     preceding ply.
     """
     p = plies.where(F.col("fen_before").isNotNull() & F.col("eval_cp").isNotNull())
-    rows = keyed_plies(p, games, keep_orphans, game_columns)
-    rows = (rows.withColumn("prev_eval", F.lag("eval_cp").over(_by_ply(*KEY)))
-            .withColumn("_prev_ply", F.lag("ply").over(_by_ply(*KEY)))
-            .withColumn("prev_clock", F.lag("clock_ms").over(_by_ply(*KEY, "side"))))
+    clocks = side_readings("clock_ms")
+    rows = with_history(p, games, keep_orphans, game_columns, latest={
+        "prev_eval": F.col("eval_cp"), "_prev_ply": F.col("ply"), **clocks})
+    rows = rows.withColumn("prev_clock", own_reading("clock_ms")).drop(*clocks)
     if adjacent_only:
         rows = rows.withColumn("prev_eval", F.when(F.col("_prev_ply") == F.col("ply") - 1,
                                                    F.col("prev_eval")))
@@ -332,17 +331,19 @@ def rating_distribution(games: DataFrame) -> DataFrame:
 
 def first_moves(plies: DataFrame, games: DataFrame) -> DataFrame:
     """How often each first move is played in each corpus."""
-    rows = keyed_plies(plies.where(F.col("ply") == 1), games, keep_orphans=True)
+    rows = keyed_plies(plies.where(F.col("ply") == 1), games, keep_orphans=True, spread=["san"])
     return rows.groupBy("corpus_id", "san").agg(F.count(F.lit(1)).alias("game_count"))
 
 
 def last_moves(plies: DataFrame, games: DataFrame) -> DataFrame:
     """The final recorded move of every game having plies."""
-    rows = attach_games(plies.select(*KEY, "ply", "san"), games, keep_orphans=True)
-    last = F.max(F.struct("ply", "san"))
-    return (rows.groupBy(*KEY)
+    rows = attach_games(plies.select(*KEY, "ply", "san"), games, keep_orphans=True, spread=["ply"])
+    slices = rows.groupBy(*SLICED_KEY).agg(F.max(F.struct("ply", "san")).alias("_last"),
+                                           F.count_distinct("ply").alias("_plies"))
+    last = F.max("_last")
+    return (slices.groupBy(*KEY)
             .agg(last["ply"].alias("last_ply"), last["san"].alias("last_san"),
-                 F.count_distinct("ply").alias("plies")))
+                 F.sum("_plies").alias("plies")))
 
 
 def termination_mix(games: DataFrame, plies: DataFrame) -> DataFrame:
