@@ -77,3 +77,14 @@ def keyed_plies(plies: DataFrame, games: DataFrame, keep_orphans: bool,
     """Plies with exact repeats removed and ambiguous game keys left out
     (see :func:`attach_games`)."""
     return attach_games(plies, games, keep_orphans, game_columns, spread).distinct()
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join with a table that has one row per ``keys``, also if very many rows share a key.
+
+    A grouped table is dealt by its keys already, which keeps adaptive execution
+    from splitting a large key.  With a hash of the keys as one more, it is dealt anew.
+    """
+    mark = F.xxhash64(*keys)
+    return (rows.withColumn("_mark", mark).join(lookup.withColumn("_mark", mark), [*keys, "_mark"], how)
+            .drop("_mark"))
