@@ -61,7 +61,8 @@ def with_history(plies: DataFrame, games: DataFrame, keep_orphans: bool,
     def zero(name: str) -> Column:
         return F.coalesce(F.col(name), F.lit(0))
 
-    joined = rows.withColumns(running(-1, -1)).join(before, SPAN)
+    # The plies are sorted by span already, and a merge join leaves them where they are.
+    joined = rows.withColumns(running(-1, -1)).join(before.hint("merge"), SPAN)
     return joined.withColumns(
         {n: F.coalesce(F.col(n), F.col(f"_{n}")) for n in latest}
         | {n: zero(n) + zero(f"_{n}") for n in sums}

@@ -38,7 +38,7 @@ def unique_games(games: DataFrame) -> DataFrame:
     return key_status(games).where("unique_key").drop("unique_key")
 
 
-#: A game id's rows are dealt to this many slices, so that one with very many rows is not one task.
+#: A game id's rows are dealt to this many slices (a power of two), so that one with very many rows is not one task.
 SLICES = 8
 SLICED_KEY = [*KEY, "_slice"]
 
@@ -61,8 +61,9 @@ def attach_games(rows: DataFrame, games: DataFrame, keep_orphans: bool,
     keys = KEY
     if spread:
         keys = SLICED_KEY
-        rows = rows.withColumn("_slice", F.pmod(F.xxhash64(*spread), F.lit(SLICES)).cast("int"))
-        status = status.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+        # Never null: a null check would work out the columns below twice.
+        rows = rows.withColumn("_slice", F.xxhash64(*spread).bitwiseAND(F.lit(SLICES - 1).cast("long")))
+        status = status.withColumn("_slice", F.explode(F.array(*(F.lit(n).cast("long") for n in range(SLICES)))))
     if keep_orphans:
         joined = (rows.join(status, keys, "left")
                   .where(F.col("unique_key").isNull() | F.col("unique_key")))

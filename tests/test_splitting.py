@@ -85,3 +85,24 @@ def test_variations_and_parentheses_in_comments(spark):
     m = split.game_texts(lines).select(movetext.moves("lines").alias("m")).first().m
     assert [(x.san, x.comment) for x in m] == [
         ("d4", None), ("d5", " good (see also [%eval 0.3]) "), ("c4", None), ("e6", None)]
+
+
+def test_games_cut_by_chunk_borders(spark):
+    text = "\n".join(f"[Event \"e{n}\"]\n[Site \"s\"]\n\n1. e4 {{ {n} }}\n" + "\n".join(["e5"] * (n % 7)) + "\n"
+                     for n in range(40))
+    lines = _lines(spark, "No game yet\n\n" + text)
+    for cut in (split.split_games_by_tags, split.split_pgn_games):
+        whole = sorted(map(tuple, cut(lines).collect()))
+        assert len(whole) == 40
+        for chunk_lines in (1, 2, 5, 16):
+            assert sorted(map(tuple, cut(lines.union(lines), chunk_lines).collect())) == whole
+
+
+def test_texts_move_once(spark):
+    """Only one shuffle carries the text of all lines; the other one takes games cut by a border."""
+    import re
+    plan = split.game_texts(_lines(spark, "[Event \"x\"]\n\n1. e4"))._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = [part for part in re.findall(r"Exchange\nInput \[\d+\]: \[([^\n]*)\]\nArguments: ([^\n]*)", plan)
+             if re.search(r"\bline#|buf#", part[0])]
+    assert len({re.sub(r"#\d+L?", "", arguments).split(", ENSURE")[0].split("REPARTITION")[0] for _, arguments in moved}) == 2
