@@ -21,5 +21,5 @@ def stored(frame: DataFrame) -> DataFrame:
     The files stay under ``spark.checkpoint.dir``, as those of ``checkpoint()`` do.
     """
     path = shared_folder(frame.sparkSession)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
