@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 SLOTS, BAND_SLOTS = 128, 4
 #: Standard errors of a signature's estimate that a true link may lie below the threshold.
-MARGIN = 4.0
+MARGIN = 6.0
 BUCKET_BLOCK = 4096
 FAMILY_BLOCK_SHINGLES = 2_000_000
 FILTER_BITS = 1 << 26
@@ -194,7 +194,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     their id; rows with a null id are left out.
 
     Two texts at the threshold share no band with a probability below 1 in 10
-    million, and fall below the signature filter with about 3 in 100,000.
+    million, and fall below the signature filter with one no larger than that;
+    what passes both without being similar enough is rejected by the full sets.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
     source = docs.select(column(doc_id), column(text)).where(column(doc_id).isNotNull())

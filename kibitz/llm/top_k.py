@@ -22,11 +22,14 @@ ROWS_PER_BLOCK, QUERIES_PER_BLOCK, STEP = 8192, 4096, 16
 def fixed_point(vector: Column, scale: int = 256) -> Column:
     """``floor(scale * x)`` of each component as integers, so that scores are exact.
 
-    Null for a null vector and for one with null or non-finite components.
+    Null for a null vector and for one with null or non-finite components.  A
+    finite component too large for a 64-bit result is an error.
     """
     doubles = F.transform(vector, lambda x: x.cast("double"))
-    usable = F.forall(doubles, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float(1 << 40)))
-    return F.when(usable, F.transform(doubles, lambda x: F.floor(x * scale).cast("long")))
+    usable = F.forall(doubles, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.when(usable, F.transform(doubles, lambda x: F.when(
+        F.abs(x * scale) < 2.0 ** 63, F.floor(x * scale).cast("long"))
+        .otherwise(F.raise_error(F.lit("a vector's component does not fit into 64 bits")).cast("long"))))
 
 
 def threshold_search(vectors: np.ndarray, ids: np.ndarray, lists: np.ndarray, query: np.ndarray, own_id,
@@ -71,8 +74,11 @@ def _search(k: int):
         if len(rows) and len(queries):
             ids, vectors = _one_per_id(rows)
             query_ids, wanted = _one_per_id(queries)
+            largest = np.abs(vectors.astype(float)).max(axis=0) @ np.abs(wanted.astype(float)).max(axis=0)
+            if largest >= 2 ** 63:
+                raise OverflowError("inner products of these vectors do not fit into 64 bits")
             # Floating-point products of integers are exact, and faster, up to 2**53.
-            if float(np.abs(vectors).max(initial=0)) * float(np.abs(wanted).max(initial=0)) * vectors.shape[1] < 2 ** 53:
+            if largest < 2 ** 53:
                 vectors, wanted = vectors.astype(float), wanted.astype(float)
             lists = np.argsort(vectors, axis=0, kind="stable")
             for query_id, query in zip(query_ids, wanted):
@@ -89,6 +95,7 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = 5, row_id: str = "id", v
     candidate; ties go to smaller ids; with fewer candidates all are returned.
     Null ids and vectors take no part, and vectors only meet those of their
     length.  Of rows with equal ids the one with the smallest vector counts.
+    Vectors whose inner products may exceed 64 bits are an error, never a wrong score.
     """
     kind = rows.schema[row_id].dataType.simpleString()
     rows, queries = (t.select(column(row_id).alias("id"), column(vector).alias("vector"), F.size(column(vector)).alias("length"))

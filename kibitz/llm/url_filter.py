@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kibitz.llm.texts import column, join_grouped
+
 UPPER, LOWERED = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PREFIX_DIGITS = 8
 
@@ -50,7 +52,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     label_counts = F.array(*(F.lit(n) for n in sorted(shapes[0]))).cast("array<int>")
     path_lengths = F.array(*(F.lit(n) for n in sorted(shapes[1]))).cast("array<int>")
 
-    urls = pages.select(F.col(url).alias("_url")).where("_url is not null").distinct().select(
+    # In a struct, the pages' columns can't clash with any name used here.
+    names = [c for c in pages.columns if c not in added]
+    pages = pages.select(F.struct(*(column(c) for c in names)).alias("_page"), column(url).alias("_url"))
+    urls = pages.select("_url").where("_url is not null").distinct().select(
         "_url", url_host(F.col("_url")).alias("_h"), url_path(F.col("_url")).alias("_p"))
     hosts = F.transform(F.filter(label_counts, lambda n: n <= F.size(F.split("_h", "\\."))),
                         lambda n: F.array_join(F.slice(F.split("_h", "\\."), -n, n), "."))
@@ -67,7 +72,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
                .groupBy("_url").agg(F.max(F.struct(
                    (F.length("_host") + F.length("_path")).alias("length"), F.length("_host").alias("host_length"),
                    F.col("_verdict").alias("verdict"), F.concat("_host", "_path").alias("rule"))).alias("_best")))
-    kept = [c for c in pages.columns if c not in added]
-    return pages.join(decided, F.col(url) == F.col("_url"), "left").select(
-        *kept, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"),
-        F.col("_best.rule").alias("rule"), F.coalesce("_best.verdict", F.lit(default)).alias("verdict"))
+    # One URL can stand in very many rows.
+    return join_grouped(pages, decided, ["_url"], "left").select(
+        *(F.col("_page").getField(c).alias(c) for c in names), url_host(F.col("_url")).alias("host"),
+        url_path(F.col("_url")).alias("path"), F.col("_best.rule").alias("rule"),
+        F.coalesce("_best.verdict", F.lit(default)).alias("verdict"))
