@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kibitz.operators import filters, moves, trends
+from kibitz.operators import filters, moves, novelties, trends
 from kibitz.sources import tables as T
 
 
@@ -102,3 +102,8 @@ def blunder_rate_by_phase(spark: SparkSession, root: str) -> DataFrame:
 def threefold_repetitions(spark: SparkSession, root: str) -> DataFrame:
     """Positions stored games reached three or more times, with the game's result."""
     return moves.threefold_repetitions(T.plies(spark, root), T.games(spark, root))
+
+
+def opening_novelties(spark: SparkSession, root: str) -> DataFrame:
+    """Each game's first move that nobody had played before in its position, and who took it up later."""
+    return novelties.opening_novelties(T.plies(spark, root), T.games(spark, root))

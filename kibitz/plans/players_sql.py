@@ -1,7 +1,7 @@
 """Expected-result SQL (DuckDB dialect) for the player reports."""
 
 from kibitz.plans.analyses_sql import PLY_THINK_TIMES_SQL
-from kibitz.plans.reports_sql import _KEYS, PLY_CENTIPAWN_LOSS_SQL
+from kibitz.plans.reports_sql import _KEYS, _LOSS, PLY_CENTIPAWN_LOSS_SQL, _nfen
 
 _SIDES = f"""
 {_KEYS},
@@ -42,3 +42,33 @@ SELECT corpus_id, player, games, wins, draws, losses, peak_elo, coalesce(moves,
   avg_centipawn_loss, blunder_rate, avg_think_ms
 FROM r LEFT JOIN a USING (corpus_id, player) LEFT JOIN t USING (corpus_id, player)
 """
+
+ACCURACY_OUTLIERS_SQL = f"""
+WITH {_SIDES},
+cl AS ({PLY_CENTIPAWN_LOSS_SQL}),
+f AS (SELECT corpus_id, game_id, side, player, time_control, avg(loss) AS loss,
+        CASE WHEN elo < 1200 THEN 0 WHEN elo < 1600 THEN 1 WHEN elo < 2000 THEN 2 WHEN elo < 2400 THEN 3 ELSE 4 END AS band
+      FROM ps JOIN cl USING (corpus_id, game_id, side)
+      WHERE elo IS NOT NULL AND abs(prev_eval) < 90000 AND abs(eval_cp) < 90000
+      GROUP BY corpus_id, game_id, side, player, time_control, elo),
+peers AS (SELECT time_control, band, avg(loss) AS m, stddev_samp(loss) AS s FROM f GROUP BY time_control, band)
+SELECT player, count(*)::BIGINT AS performances, avg(loss) AS avg_loss, avg(m) AS peer_loss,
+  sum((m - loss) / s) / sqrt(count(*)) AS deviation
+FROM f JOIN peers USING (time_control, band) WHERE s >= 0.000001 GROUP BY player
+"""
+
+REPERTOIRE_ADVICE_SQL = f"""
+WITH {_SIDES}, {_LOSS},
+mv AS (SELECT corpus_id, game_id, side, uci, loss, {_nfen('fen_before')} AS normalized_fen FROM l WHERE uci <> ''),
+rec AS (SELECT normalized_fen, uci, count(DISTINCT (corpus_id, game_id))::BIGINT AS games, avg(loss) AS loss
+        FROM mv GROUP BY normalized_fen, uci),
+own AS (SELECT player, normalized_fen, uci, count(DISTINCT (corpus_id, game_id))::BIGINT AS games, avg(loss) AS avg_loss
+        FROM mv JOIN ps USING (corpus_id, game_id, side) GROUP BY player, normalized_fen, uci),
+c AS (SELECT own.*, b.uci AS better_uci, b.games AS better_games, b.loss AS better_avg_loss,
+        row_number() OVER (PARTITION BY player, own.normalized_fen, own.uci
+                           ORDER BY b.loss, b.games DESC, b.uci COLLATE "C") AS place
+      FROM own JOIN rec ON rec.normalized_fen = own.normalized_fen AND rec.uci = own.uci
+      JOIN rec b ON b.normalized_fen = own.normalized_fen AND b.uci <> own.uci AND b.games >= 5 AND b.loss < rec.loss
+      WHERE own.games >= 3)
+SELECT * EXCLUDE (place) FROM c WHERE place = 1
+"""

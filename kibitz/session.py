@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -27,3 +29,14 @@ def use_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root + "/rdd")
     return root
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Write a table below :func:`checkpoint_root` and read it back: its plan starts anew.
+
+    ``checkpoint()`` keeps what Spark inferred about the columns, which grows from round to
+    round in iterative jobs until planning takes longer than the work.
+    """
+    path = f"{checkpoint_root(frame.sparkSession)}/rounds/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
