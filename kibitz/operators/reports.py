@@ -36,10 +36,12 @@ def opening_stats(games: DataFrame, by: list[str] | tuple[str, ...] = ()) -> Dat
     the grouping aggregates map-side, so a very popular opening stays cheap.
     """
     keys = ["corpus_id", "eco", "opening_name", *by]
-    return (games.distinct()
-            .where(F.col("eco") != "")
-            .groupBy(*keys)
-            .agg(*res.result_rates()))
+    return opening_games(games).groupBy(*keys).agg(*res.result_rates())
+
+
+def opening_games(games: DataFrame) -> DataFrame:
+    """The games that openings are counted from."""
+    return games.distinct().where(F.col("eco") != "")
 
 
 def ranked(df: DataFrame, partition: str, order: list, k: int, name: str = "rank") -> DataFrame:
@@ -103,20 +105,22 @@ def endgames_reached(plies: DataFrame, games: DataFrame) -> DataFrame:
             .drop("_slice"))
 
 
-def _endgame_outcomes(plies: DataFrame, games: DataFrame, game_columns: list[str]) -> DataFrame:
+def endgame_outcomes(plies: DataFrame, games: DataFrame,
+                     game_columns: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Each game's distinct endgames with the result for the stronger side, in ``outcome``."""
     items = _endgame_plies(plies).select(*KEY, *ENDGAME)
     joined = attach_games(items, games, keep_orphans=False, game_columns=["result", *game_columns],
                           spread=ENDGAME).distinct()
-    return joined.withColumn("_outcome", res.stronger_outcome("result", "stronger_is_white"))
+    return joined.withColumn("outcome", res.stronger_outcome("result", "stronger_is_white"))
 
 
 def _conversion_rates(df: DataFrame, keys: list[str]) -> DataFrame:
     n = F.count(F.lit(1))
     return df.groupBy(*keys).agg(
         n.alias("frequency"),
-        (F.count_if(F.col("_outcome") == "win") / n).alias("stronger_side_win_rate"),
-        (F.count_if(F.col("_outcome") == "draw") / n).alias("draw_rate"),
-        (F.count_if(F.col("_outcome") == "loss") / n).alias("stronger_side_loss_rate"))
+        (F.count_if(F.col("outcome") == "win") / n).alias("stronger_side_win_rate"),
+        (F.count_if(F.col("outcome") == "draw") / n).alias("draw_rate"),
+        (F.count_if(F.col("outcome") == "loss") / n).alias("stronger_side_loss_rate"))
 
 
 def endgame_stats(games: DataFrame, plies: DataFrame) -> DataFrame:
@@ -125,13 +129,13 @@ def endgame_stats(games: DataFrame, plies: DataFrame) -> DataFrame:
     A game counts once per distinct (signature, stronger side) it reached;
     plies without a stored game are dropped.  The rates sum to 1 ('*' is a draw).
     """
-    return _conversion_rates(_endgame_outcomes(plies, games, []),
+    return _conversion_rates(endgame_outcomes(plies, games),
                              ["corpus_id", "material_signature"])
 
 
 def endgame_conversion_by_band(games: DataFrame, plies: DataFrame) -> DataFrame:
     """:func:`endgame_stats` split by the game's rating band."""
-    return _conversion_rates(_endgame_outcomes(plies, games, ["rating_band"]),
+    return _conversion_rates(endgame_outcomes(plies, games, ["rating_band"]),
                              ["corpus_id", "rating_band", "material_signature"])
 
 
@@ -165,15 +169,19 @@ def position_frequency(games: DataFrame, plies: DataFrame,
     aggregates map-side, so the start position (reached by every game) does
     not pile up in one task.
     """
-    reached = (plies.where(F.col("fen_before").isNotNull() & ~res.is_in_book("ply", book_plies))
-               .select(*KEY, fenf.normalize_fen("fen_before").alias("normalized_fen")))
-    joined = attach_games(reached, games, keep_orphans=False, game_columns=["result"],
-                          spread=["normalized_fen"]).distinct()
-    return (joined.groupBy("corpus_id", "normalized_fen")
+    return (position_results(plies, games, book_plies).groupBy("corpus_id", "normalized_fen")
             .agg(*res.result_rates(count_name="reach_count"))
             .where(F.col("reach_count") >= min_reach))
 
 
+def position_results(plies: DataFrame, games: DataFrame, book_plies: int = DEFAULT_BOOK_PLIES) -> DataFrame:
+    """Each game's distinct positions after ``book_plies``, with the game's result."""
+    reached = (plies.where(F.col("fen_before").isNotNull() & ~res.is_in_book("ply", book_plies))
+               .select(*KEY, fenf.normalize_fen("fen_before").alias("normalized_fen")))
+    return attach_games(reached, games, keep_orphans=False, game_columns=["result"],
+                        spread=["normalized_fen"]).distinct()
+
+
 def position_explorer(games: DataFrame, plies: DataFrame) -> DataFrame:
     """Per corpus, position and move played there: games, their result rates and the
     mean evaluation, whatever the move order that led to the position.
@@ -263,6 +271,20 @@ def tricky_positions(plies: DataFrame, games: DataFrame,
     missing current clock after a known one counts as 0 ms; ``eval_cap``,
     ``adjacent_only`` and ``with_increment`` change those choices.
     """
+    rows = judged_moves(plies, games, blunder_threshold_cp, eval_cap, adjacent_only, with_increment)
+    return (rows.groupBy("corpus_id", "normalized_fen")
+            .agg(F.count(F.lit(1)).alias("support"),
+                 F.avg("loss").alias("avg_centipawn_loss"),
+                 F.avg(F.col("is_blunder").cast("double")).alias("blunder_probability"),
+                 F.coalesce(F.avg("think_ms"), F.lit(0.0)).alias("avg_think_time_ms"))
+            .where(F.col("support") >= min_support))
+
+
+def judged_moves(plies: DataFrame, games: DataFrame, blunder_threshold_cp: int = res.BLUNDER_CP,
+                 eval_cap: int | None = None, adjacent_only: bool = False,
+                 with_increment: bool = False) -> DataFrame:
+    """Each move with its position, centipawn loss, blunder flag and think time, as
+    :func:`tricky_positions` counts them."""
     rows = loss_rows(plies, games, threshold=blunder_threshold_cp, eval_cap=eval_cap,
                      adjacent_only=adjacent_only,
                      game_columns=["increment_ms"] if with_increment else ())
@@ -270,14 +292,8 @@ def tricky_positions(plies: DataFrame, games: DataFrame,
     if with_increment:
         spent = spent + F.coalesce(F.col("increment_ms"), F.lit(0))
     think = F.when(F.col("prev_clock").isNotNull(), F.greatest(F.lit(0), spent))
-    return (rows.select("corpus_id", fenf.normalize_fen("fen_before").alias("normalized_fen"),
-                        "loss", "is_blunder", think.alias("_think"))
-            .groupBy("corpus_id", "normalized_fen")
-            .agg(F.count(F.lit(1)).alias("support"),
-                 F.avg("loss").alias("avg_centipawn_loss"),
-                 F.avg(F.col("is_blunder").cast("double")).alias("blunder_probability"),
-                 F.coalesce(F.avg("_think"), F.lit(0.0)).alias("avg_think_time_ms"))
-            .where(F.col("support") >= min_support))
+    return rows.select("corpus_id", fenf.normalize_fen("fen_before").alias("normalized_fen"),
+                       "loss", "is_blunder", think.alias("think_ms"))
 
 
 def sort_tricky(df: DataFrame) -> DataFrame:
