@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark.sql import types as T
 
 SLICE_BYTES, SLICE_TEXTS = 1 << 20, 1 << 15
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+#: Spans from this many bytes on are hashed by a digest.
+LONG_SPAN = 512
 
 BYTES = np.arange(256)
 LOWER = np.where((BYTES >= 65) & (BYTES <= 90), BYTES + 32, BYTES).astype(np.uint8)
@@ -84,7 +87,12 @@ def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, la
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lane: int = 0) -> np.ndarray:
     """64-bit hash of each byte span; two lanes together give 128 bits."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASES[lane]))
-    return sequence_hashes(values[data], starts, ends, lane)
+    hashes = sequence_hashes(values[data], starts, ends, lane)
+    # Sums modulo 2^64 can't tell some regular spans of 1,024 bytes apart, whatever the base.
+    for span in np.flatnonzero(ends - starts >= LONG_SPAN):
+        digest = blake2b(data[starts[span]:ends[span]], digest_size=8, salt=bytes([lane]))
+        hashes[span] = int.from_bytes(digest.digest(), "little")
+    return hashes
 
 
 def word_hashes(texts: pa.Array, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
