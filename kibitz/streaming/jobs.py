@@ -119,9 +119,9 @@ def run_ingest_stream(spark: SparkSession, source: str, specs: DataFrame, store:
     """Ingest raw PGN lines as they land.
 
     Each micro-batch is landed, then every file it touched is re-ingested from
-    all of its landed lines and its games and plies partitions are replaced,
-    so a file delivered twice or a restarted batch never yields a game twice,
-    and a file's games are complete once all of its lines have landed.
+    all of its landed lines and its games and plies are replaced together, also
+    by none, so a file delivered twice or a restarted batch never yields a game
+    twice, and a file's games are complete once all of its lines have landed.
     """
     reader = _reader(spark, schemas.PGN_LINES, max_files_per_trigger, options)
     lines = reader.parquet(source)
@@ -133,17 +133,15 @@ def run_ingest_stream(spark: SparkSession, source: str, specs: DataFrame, store:
         landed = (_landed(batch.sparkSession, f"{store}/landed", schemas.PGN_LINES, buckets)
                   .drop("bucket").join(files, "file_name", "left_semi"))
         kept = ing.kept_games(landed, specs)
-        sinks._overwrite(kept.select(*ing.assemble.GAME_COLUMNS, "file_name"),
-                         f"{store}/games", ["file_name"])
-        sinks._overwrite(ing.plies_table(kept, extra=["file_name"]), f"{store}/plies",
-                         ["file_name"])
+        sinks.replace_together({"games": kept.select(*ing.assemble.GAME_COLUMNS, "file_name"),
+                                "plies": ing.plies_table(kept, extra=["file_name"])},
+                               store, files, key="file_name")
 
     _run(lines.writeStream.foreachBatch(process), checkpoint)
 
 
 def ingested_games(spark: SparkSession, store: str) -> DataFrame:
-    return (spark.read.schema(_with(schemas.GAMES, ("file_name", "string")))
-            .parquet(f"{store}/games").drop("file_name"))
+    return sinks.read_together(spark, store, "games", key="file_name").select(*schemas.GAMES.names)
 
 
 # --------------------------------------------------------------------------- tricky

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from kibitz.operators import reports as R
+from kibitz.schemas import CORPUS_SPECS, PGN_LINES
 from kibitz.sources import tables as T
 from kibitz.streaming import jobs
 
@@ -63,3 +64,19 @@ def test_ingest_stream_partial_files_and_redelivery(spark, data_dir, scratch_dir
     from kibitz.plans import raw
     want = rows_of_spark(raw.ingest_corpus_games(spark, root))
     assert rows_of_spark(jobs.ingested_games(spark, store)) == want
+
+
+def test_late_line_excludes_the_only_game(spark, scratch_dir):
+    specs = spark.createDataFrame([("c", "upload", "", None, "blitz", None, None, -1.0, False, None)], CORPUS_SPECS)
+    src, store, ck = (f"{scratch_dir}/{n}" for n in ("lines", "store", "ck"))
+
+    def left_after(*lines):
+        rows = [("f.pgn", n, "c", None, line) for n, line in lines]
+        spark.createDataFrame(rows, PGN_LINES).coalesce(1).write.mode("append").parquet(src)
+        jobs.run_ingest_stream(spark, src, specs, store, ck)
+        return jobs.ingested_games(spark, store).count()
+
+    # A game made up for this test; the tag that comes late makes it bullet.
+    assert left_after((1, '[Event "x"]'), (2, '[Site "https://example.com/abcd1234"]'),
+                      (3, '[TimeControl "300+0"]'), (5, ""), (6, "1. e4 e5 1-0")) == 1
+    assert left_after((4, '[TimeControl "60+0"]')) == 0
