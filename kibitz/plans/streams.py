@@ -9,6 +9,7 @@ resumes from its checkpoint.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,14 @@ def _scratch(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def _source(root: str, table: str) -> str:
+    """Where a stream finds ``table``, be it a file or a folder of files.
+
+    A stream takes no path of a single file, but a pattern that only this path matches.
+    """
+    return re.sub("t$", "[t]", T.table_path(root, table))
+
+
 def _only(table: str) -> dict:
     """Reader options that stream just one table's files out of ``root``."""
     return {"pathGlobFilter": f"{table}.parquet"}
@@ -38,8 +47,8 @@ def stream_opening_stats(spark: SparkSession, root: str) -> DataFrame:
 def stream_corpus_totals(spark: SparkSession, root: str) -> DataFrame:
     """Corpus totals maintained over a stream of stored games."""
     base = _scratch(spark, "stream_corpus_totals")
-    jobs.run_game_aggregate(spark, root, f"{base}/out", f"{base}/checkpoint",
-                            jobs.streaming_corpus_totals, options=_only("parsed_games"))
+    jobs.run_game_aggregate(spark, _source(root, "parsed_games"), f"{base}/out",
+                            f"{base}/checkpoint", jobs.streaming_corpus_totals)
     return spark.read.parquet(f"{base}/out")
 
 

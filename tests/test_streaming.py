@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from kibitz.operators import reports as R
+from kibitz.plans import raw, reports, streams
 from kibitz.schemas import CORPUS_SPECS, PGN_LINES
 from kibitz.sources import tables as T
 from kibitz.streaming import jobs
@@ -61,7 +63,6 @@ def test_ingest_stream_partial_files_and_redelivery(spark, data_dir, scratch_dir
     # A file delivered again after a restart yields no duplicate games.
     lines.limit(500).coalesce(1).write.mode("append").parquet(src)
     jobs.run_ingest_stream(spark, src, specs, store, ck, max_files_per_trigger=1)
-    from kibitz.plans import raw
     want = rows_of_spark(raw.ingest_corpus_games(spark, root))
     assert rows_of_spark(jobs.ingested_games(spark, store)) == want
 
@@ -80,3 +81,16 @@ def test_late_line_excludes_the_only_game(spark, scratch_dir):
     assert left_after((1, '[Event "x"]'), (2, '[Site "https://example.com/abcd1234"]'),
                       (3, '[TimeControl "300+0"]'), (5, ""), (6, "1. e4 e5 1-0")) == 1
     assert left_after((4, '[TimeControl "60+0"]')) == 0
+
+
+@pytest.mark.parametrize("stream, batch", [
+    (streams.stream_corpus_totals, reports.corpus_totals)])
+def test_stream_of_tables_that_are_folders(spark, data_dir, scratch_dir, stream, batch):
+    for name in ("parsed_games", "parsed_plies", "pgn_lines", "corpus_specs"):
+        T.read_table(spark, os.path.join(data_dir, "sf0.001"), name).repartition(2).write.parquet(
+            T.table_path(scratch_dir, name))
+    want = batch(spark, scratch_dir)
+    if "total_games" in want.columns:
+        want = want.where("total_games > 0")
+    got = stream(spark, scratch_dir)
+    assert rows_of_spark(got) == rows_of_spark(want.select(*got.columns))
