@@ -39,8 +39,8 @@ def _only(table: str) -> dict:
 def stream_opening_stats(spark: SparkSession, root: str) -> DataFrame:
     """Openings report maintained over a stream of stored games."""
     base = _scratch(spark, "stream_opening_stats")
-    jobs.run_game_aggregate(spark, root, f"{base}/out", f"{base}/checkpoint",
-                            jobs.streaming_opening_stats, options=_only("parsed_games"))
+    jobs.run_game_aggregate(spark, _source(root, "parsed_games"), f"{base}/out",
+                            f"{base}/checkpoint", jobs.streaming_opening_stats)
     return spark.read.parquet(f"{base}/out")
 
 
