@@ -55,8 +55,8 @@ def stream_corpus_totals(spark: SparkSession, root: str) -> DataFrame:
 def stream_tricky_positions(spark: SparkSession, root: str) -> DataFrame:
     """Tricky-positions report maintained over a stream of plies."""
     base = _scratch(spark, "stream_tricky_positions")
-    jobs.run_tricky_stream(spark, root, T.games(spark, root), f"{base}/store",
-                           f"{base}/checkpoint", options=_only("parsed_plies"))
+    jobs.run_tricky_stream(spark, _source(root, "parsed_plies"), T.games(spark, root),
+                           f"{base}/store", f"{base}/checkpoint")
     return jobs.tricky_result(spark, f"{base}/store")
 
 

@@ -170,9 +170,10 @@ def run_tricky_stream(spark: SparkSession, source: str, games: DataFrame, store:
     """Maintain the tricky-positions sums as plies land, in any order.
 
     A ply's loss depends on the game's earlier retained plies, so each batch
-    recomputes the game buckets it touched (per corpus) from all their landed
-    plies and replaces those buckets' sums; late plies are therefore placed
-    correctly however late they come.
+    recomputes the game buckets it touched from all their landed plies and
+    replaces those buckets' sums; late plies are therefore placed correctly
+    however late they come.  The sums have one folder per bucket, however many
+    corpora there are.
     """
     reader = _reader(spark, schemas.PLIES, max_files_per_trigger, options)
     plies = reader.parquet(source)
@@ -180,13 +181,12 @@ def run_tricky_stream(spark: SparkSession, source: str, games: DataFrame, store:
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("bucket", _bucket())
         buckets = _land(batch, batch_id, f"{store}/landed")
-        touched = batch.select("corpus_id", "bucket").distinct()
-        landed = (_landed(batch.sparkSession, f"{store}/landed", schemas.PLIES, buckets)
-                  .join(touched, ["corpus_id", "bucket"], "left_semi").drop("bucket"))
+        landed = _landed(batch.sparkSession, f"{store}/landed", schemas.PLIES, buckets).drop("bucket")
         # Landing more plies never removes a loss row of a game (the first
         # retained ply stays without a previous one, the rest keep one), so a
         # touched bucket always has output and its partition is replaced.
-        sinks._overwrite(_contributions(landed, games), f"{store}/sums", ["corpus_id", "bucket"])
+        sums = sinks._clustered(_contributions(landed, games), ["bucket"])
+        sinks._overwrite(sums, f"{store}/sums", ["bucket"])
 
     _run(plies.writeStream.foreachBatch(process), checkpoint)
 

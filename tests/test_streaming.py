@@ -47,6 +47,8 @@ def test_tricky_stream_out_of_order(spark, data_dir, scratch_dir):
                            max_files_per_trigger=1)
     got = jobs.tricky_result(spark, f"{scratch_dir}/store")
     assert rows_of_spark(got) == rows_of_spark(R.tricky_positions(plies, games))
+    # The number of folders does not grow with the corpora.
+    assert not any("corpus_id=" in folder for folder, _, _ in os.walk(f"{scratch_dir}/store/sums"))
 
 
 def test_ingest_stream_partial_files_and_redelivery(spark, data_dir, scratch_dir):
@@ -85,7 +87,8 @@ def test_late_line_excludes_the_only_game(spark, scratch_dir):
 
 @pytest.mark.parametrize("stream, batch", [
     (streams.stream_corpus_totals, reports.corpus_totals),
-    (streams.stream_opening_stats, reports.opening_stats)])
+    (streams.stream_opening_stats, reports.opening_stats),
+    (streams.stream_tricky_positions, reports.tricky_positions)])
 def test_stream_of_tables_that_are_folders(spark, data_dir, scratch_dir, stream, batch):
     for name in ("parsed_games", "parsed_plies", "pgn_lines", "corpus_specs"):
         T.read_table(spark, os.path.join(data_dir, "sf0.001"), name).repartition(2).write.parquet(
