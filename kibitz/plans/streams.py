@@ -31,11 +31,6 @@ def _source(root: str, table: str) -> str:
     return re.sub("t$", "[t]", T.table_path(root, table))
 
 
-def _only(table: str) -> dict:
-    """Reader options that stream just one table's files out of ``root``."""
-    return {"pathGlobFilter": f"{table}.parquet"}
-
-
 def stream_opening_stats(spark: SparkSession, root: str) -> DataFrame:
     """Openings report maintained over a stream of stored games."""
     base = _scratch(spark, "stream_opening_stats")
@@ -63,6 +58,6 @@ def stream_tricky_positions(spark: SparkSession, root: str) -> DataFrame:
 def stream_ingest_files(spark: SparkSession, root: str) -> DataFrame:
     """Games ingested from raw lines as they land."""
     base = _scratch(spark, "stream_ingest_files")
-    jobs.run_ingest_stream(spark, root, T.corpus_specs(spark, root), f"{base}/store",
-                           f"{base}/checkpoint", options=_only("pgn_lines"))
+    jobs.run_ingest_stream(spark, _source(root, "pgn_lines"), T.corpus_specs(spark, root),
+                           f"{base}/store", f"{base}/checkpoint")
     return jobs.ingested_games(spark, f"{base}/store")

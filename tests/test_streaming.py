@@ -88,7 +88,8 @@ def test_late_line_excludes_the_only_game(spark, scratch_dir):
 @pytest.mark.parametrize("stream, batch", [
     (streams.stream_corpus_totals, reports.corpus_totals),
     (streams.stream_opening_stats, reports.opening_stats),
-    (streams.stream_tricky_positions, reports.tricky_positions)])
+    (streams.stream_tricky_positions, reports.tricky_positions),
+    (streams.stream_ingest_files, raw.ingest_corpus_games)])
 def test_stream_of_tables_that_are_folders(spark, data_dir, scratch_dir, stream, batch):
     for name in ("parsed_games", "parsed_plies", "pgn_lines", "corpus_specs"):
         T.read_table(spark, os.path.join(data_dir, "sf0.001"), name).repartition(2).write.parquet(
