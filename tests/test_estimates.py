@@ -5,11 +5,14 @@ from __future__ import annotations
 
 import math
 import os
+import time
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from compare import duck
+from kibitz.operators.approx import _misra_gries
 from kibitz.plans import analyses, estimates, reports_sql
 from kibitz.plans.analyses_sql import PLY_THINK_TIMES_SQL
 
@@ -86,3 +89,15 @@ def test_blunder_model_beats_chance_on_held_out_games(spark, data_dir):
     rows = table.collect()
     assert {r.term for r in rows} >= {"intercept", "clock_s_log", "material_edge"}
     assert rows[0].holdout_auc > 0.55 and rows[0].test_rows > 0
+
+
+def test_summary_of_many_corpora():
+    # Every corpus: position a three times, b twice, c once; two counters leave a and b.
+    corpora = [f"c{n}" for n in range(30_000)]
+    rows = pd.DataFrame([(c, p) for c in corpora for p in "aaabbc"], columns=["corpus_id", "normalized_fen"])
+    started = time.process_time()
+    out = pd.concat(_misra_gries(2)(iter([rows[:100], rows[100:]])))
+    assert time.process_time() - started < 10
+    kept, markers = out[out["count"] > 0], out[out["normalized_fen"].isna()]
+    assert sorted(kept["normalized_fen"] + kept["count"].astype(str)) == ["a2"] * 30_000 + ["b1"] * 30_000
+    assert len(markers) == 30_000 and set(markers["items"]) == {6} and set(markers["shift"]) == {1}
