@@ -74,7 +74,8 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
     rate = F.coalesce(F.col("_target") / F.nullif(F.col("_source_size"), F.lit(0)), F.lit(0.0))
     share = F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(1 << 53)) / float(1 << 53)
     copies = (F.floor(rate) + F.when(share < rate - F.floor(rate), 1).otherwise(0)).cast("long")
-    return (sized.join(targets, F.col(source).eqNullSafe(F.col("_source")), "left")
+    # One row per source: without the hint, Spark may gather all texts of a source in one task.
+    return (sized.join(F.broadcast(targets), F.col(source).eqNullSafe(F.col("_source")), "left")
             .withColumn("mix", F.struct(
                 F.col("_size").alias("size"), F.col("_source_size").alias("source_size"),
                 F.col("_target").alias("target"), F.coalesce(copies, F.lit(0)).alias("copies")))

@@ -1,6 +1,6 @@
 """Operators on small rows that the tests make up: ties, nulls, empty tables and name clashes."""
 
-from kibitz.llm import decontaminate, line_dedup, passage_dedup, toxicity
+from kibitz.llm import decontaminate, line_dedup, mixing, passage_dedup, toxicity
 
 PHRASE = "one two three four five six seven eight nine ten"
 
@@ -73,3 +73,14 @@ def test_without_labels_all_texts_are_clean(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
     assert all(r.toxicity < 0.5 for r in scored.collect())
+
+
+def test_mixing_leaves_texts_where_they_are(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two", "a"), (2, "three", None)], "doc_id long, text string, source string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mixing.mix_sources(docs).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in capsys.readouterr().out
