@@ -85,5 +85,5 @@ def backfill_positions(spark: SparkSession, root: str, dest: str) -> DataFrame:
                       F.coalesce("_uci", "uci").alias("uci"),
                       F.coalesce("_fen", "fen_before").alias("fen_before"),
                       "eval_cp", "clock_ms"))
-    sinks.write_report(filled, dest, "plies", touched)
+    sinks.replace_corpora(filled, f"{dest}/plies", touched, folders=True)
     return sinks.read_current(spark, f"{dest}/plies")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 from kibitz.operators.reports import numbered
 from kibitz.sources import sinks
 
@@ -28,6 +30,17 @@ def test_replaces_only_the_named_corpora_and_all_of_them(spark, scratch_dir):
     assert _stored(spark, path) == [("007", "2024-02", 5), ("c", "2024-01", 4)]
 
 
+def test_many_corpora_share_few_files(spark, scratch_dir):
+    rows = spark.range(500).selectExpr("concat('c', id) AS corpus_id", "'2024-01' AS year_month", "int(id) AS n")
+    sinks.replace_corpora(rows, f"{scratch_dir}/table", rows)
+    sinks.replace_together({"table": rows}, f"{scratch_dir}/both", rows)
+    for path in ("table", "both/table"):
+        files = glob.glob(f"{scratch_dir}/{path}/rows/**/*.parquet", recursive=True)
+        assert 0 < len(files) <= 8
+    assert sinks.read_current(spark, f"{scratch_dir}/table").count() == 500
+    assert sinks.read_together(spark, f"{scratch_dir}/both", "table").count() == 500
+
+
 def test_empty_table_keeps_its_columns(spark, scratch_dir):
     path = f"{scratch_dir}/table"
     sinks.replace_corpora(spark.createDataFrame([], ROWS), path, _ids(spark, "a"))
