@@ -16,7 +16,7 @@ from kibitz.session import checkpoint_root
 from kibitz.sources import sinks
 from kibitz.sources import tables as T
 
-GAME_FOLDERS = ("corpus_id", "year_month", "rating_band")
+GAME_ORDER = ("corpus_id", "year_month", "rating_band")
 
 
 def _kept(spark: SparkSession, frame: DataFrame, store: str) -> DataFrame:
@@ -35,7 +35,7 @@ def repair_corpora_to(spark: SparkSession, root: str, store: str) -> DataFrame:
     """
     games, plies = T.games(spark, root), T.plies(spark, root)
     states = _kept(spark, repair.game_states(games, plies), store)
-    sinks.replace_together(repair.repaired(games, plies, states), store, states, {"games": GAME_FOLDERS})
+    sinks.replace_together(repair.repaired(games, plies, states), store, states, {"games": GAME_ORDER})
     return states
 
 
@@ -49,7 +49,7 @@ def backfill_openings_to(spark: SparkSession, root: str, store: str) -> DataFram
     returns what was found."""
     games, plies = T.games(spark, root), T.plies(spark, root)
     found = _kept(spark, openings.found_openings(games, plies), store)
-    sinks.replace_corpora(openings.with_openings(games, found), f"{store}/games", games, GAME_FOLDERS)
+    sinks.replace_corpora(openings.with_openings(games, found), f"{store}/games", games, GAME_ORDER)
     return found
 
 
