@@ -4,10 +4,12 @@ top-k limits each group before the shuffle."""
 from __future__ import annotations
 
 import os
+import re
+from contextlib import contextmanager
 
 import pytest
 
-from kibitz.plans import analyses, operations, reports
+from kibitz.plans import analyses, analysis_job, operations, reports
 
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas",
                 "PythonUDF")
@@ -45,3 +47,24 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_top_k_limits_before_the_shuffle(spark, data_dir):
     plan = _plan(analyses.largest_eval_swings(spark, os.path.join(data_dir, "sf0.01")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@contextmanager
+def _settings(spark, **settings):
+    names = {name.replace("_", "."): value for name, value in settings.items()}
+    earlier = {name: spark.conf.get(name, None) for name in names}
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_a_corpus_is_not_gathered_for_its_requests(spark, data_dir):
+    # Dealt by the corpus alone, all its positions would go to one task, which adaptive execution can't split.
+    with _settings(spark, spark_sql_autoBroadcastJoinThreshold="-1"):
+        plan = _plan(analysis_job.requested_position_reports(spark, os.path.join(data_dir, "sf0.01")))
+    join = next(line for line in plan.split("\n") if "Join" in line)
+    assert not re.search(r"\[corpus_id#\d+\], \[corpus_id#\d+\]", join)
