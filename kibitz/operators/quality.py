@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kibitz.functions import results as res
-from kibitz.operators.keys import attach_games, key_status
+from kibitz.operators.keys import attach_games, join_lookup, key_status
 from kibitz.schemas import KEY
+from kibitz.session import stored
 
 
 def repeated_rows(tables: dict[str, DataFrame]) -> DataFrame:
@@ -34,21 +35,23 @@ def orphan_plies(plies: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def game_key_conflicts(games: DataFrame, plies: DataFrame) -> DataFrame:
-    """Game ids shared by different games of one corpus, with their row and ply counts."""
-    per_key = games.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"))
-    status = key_status(games).where(~F.col("unique_key")).select(*KEY)
-    distinct_rows = (games.distinct().join(status, KEY, "left_semi")
-                     .groupBy(*KEY).agg(F.count(F.lit(1)).alias("games")))
-    p = plies.join(status, KEY, "left_semi")
-    ply_rows = p.groupBy(*KEY).agg(F.count(F.lit(1)).alias("plies"))
-    repeated = (p.distinct().groupBy(*KEY, "ply").agg(F.count(F.lit(1)).alias("_n"))
-                .groupBy(*KEY).agg(F.count_if(F.col("_n") > 1).alias("repeated_ply_numbers")))
-    out = (distinct_rows.join(per_key, KEY).join(ply_rows, KEY, "left")
-           .join(repeated, KEY, "left"))
-    return out.select(*KEY, "games", "rows",
-                      F.coalesce("plies", F.lit(0).cast("long")).alias("plies"),
-                      F.coalesce("repeated_ply_numbers", F.lit(0).cast("long"))
-                      .alias("repeated_ply_numbers"))
+    """Game ids shared by different games of one corpus, with their row and ply counts.
+
+    Such ids are few, so they are found and stored first: their plies are then picked
+    where they lie, instead of moving all plies to their games.
+    """
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+    shared = stored(counted(games.dropna(subset=KEY)).groupBy(*KEY)
+                    .agg(F.count(F.lit(1)).alias("games"), F.sum("_copies").alias("rows")).where("games > 1"))
+    per_ply = (counted(join_lookup(plies, shared.select(*KEY), KEY, "left_semi")).groupBy(*KEY, "ply")
+               .agg(F.count(F.lit(1)).alias("_games"), F.sum("_copies").alias("_rows")))
+    per_key = per_ply.groupBy(*KEY).agg(F.sum("_rows").alias("plies"),
+                                        F.count_if(F.col("_games") > 1).alias("repeated_ply_numbers"))
+    return shared.join(per_key, KEY, "left").select(
+        *KEY, "games", "rows", *(F.coalesce(c, F.lit(0).cast("long")).alias(c)
+                                 for c in ("plies", "repeated_ply_numbers")))
 
 
 def ply_count_mismatches(games: DataFrame, plies: DataFrame) -> DataFrame:

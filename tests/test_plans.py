@@ -68,3 +68,10 @@ def test_a_corpus_is_not_gathered_for_its_requests(spark, data_dir):
         plan = _plan(analysis_job.requested_position_reports(spark, os.path.join(data_dir, "sf0.01")))
     join = next(line for line in plan.split("\n") if "Join" in line)
     assert not re.search(r"\[corpus_id#\d+\], \[corpus_id#\d+\]", join)
+
+
+def test_plies_stay_in_place_when_few_ids_are_shared(spark, data_dir):
+    # Room for the shared ids, but not for all games.
+    with _settings(spark, spark_sql_autoBroadcastJoinThreshold="8k"):
+        plan = _plan(operations.game_key_conflicts(spark, os.path.join(data_dir, "sf0.1")))
+    assert re.search("BroadcastHashJoin .*LeftSemi", plan) and not re.search("SortMergeJoin .*LeftSemi", plan)
