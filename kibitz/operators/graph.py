@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from kibitz.functions import fen as fenf
 from kibitz.functions import results as res
 from kibitz.operators.history import with_history
+from kibitz.operators.keys import SLICED_KEY, attach_games
 from kibitz.schemas import KEY
 
 MIN_REACH = 5
@@ -28,17 +29,18 @@ MIN_REACH = 5
 def position_score_backup(plies: DataFrame, games: DataFrame, min_reach: int = MIN_REACH) -> DataFrame:
     """Per corpus and frequent position: games reaching it, the empirical score for
     the side to move, and the score backed up through the move graph."""
-    rows = with_history(plies.where(F.col("fen_before").isNotNull())
-                        .select(*KEY, "ply", fenf.normalize_fen("fen_before").alias("pos")),
-                        games, keep_orphans=False, game_columns=["result"],
-                        latest={"_before": F.struct("ply", "pos")})
+    placed = (plies.where(F.col("fen_before").isNotNull())
+              .select(*KEY, "ply", fenf.normalize_fen("fen_before").alias("pos")))
     to_move_white = F.get(F.split(F.col("pos"), " "), 1) == "w"
     score = F.when(to_move_white, res.white_score("result")).otherwise(1 - res.white_score("result"))
-    nodes = (rows.groupBy("corpus_id", "game_id", "pos", score.alias("_s")).agg(F.min("ply").alias("_ply"))
+    # Only the edges need what came before; without it, a task holds much less.
+    nodes = (attach_games(placed, games, keep_orphans=False, game_columns=["result"], spread=["pos"])
+             .groupBy(*SLICED_KEY, "pos", score.alias("_s")).agg(F.min("ply").alias("_ply"))
              .groupBy("corpus_id", "pos")
              .agg(F.count(F.lit(1)).alias("reach_count"), F.avg("_s").alias("empirical_score"),
                   F.min("_ply").alias("first_ply"))
              .where(F.col("reach_count") >= min_reach))
+    rows = with_history(placed, games, keep_orphans=False, latest={"_before": F.struct("ply", "pos")})
     edges = (rows.where(F.col("_before.ply") == F.col("ply") - 1)
              .select("corpus_id", F.col("_before.pos").alias("pos"), F.col("pos").alias("child")).distinct())
     spark = plies.sparkSession

@@ -16,6 +16,8 @@ from kibitz.operators.keys import attach_games
 from kibitz.schemas import KEY
 
 SPAN_PLIES = 16
+#: Span of rows without a ply number, before all others.
+NO_PLY = -(1 << 62)
 #: Rows with equal ply numbers go by their other columns.
 ORDER = ["ply", "san", "uci", "fen_before", "eval_cp", "clock_ms"]
 SPAN = [*KEY, "_span"]
@@ -36,8 +38,9 @@ def with_history(plies: DataFrame, games: DataFrame, keep_orphans: bool,
     latest, sums, hashes = latest or {}, sums or {}, hashes or {}
     order = [c for c in ORDER if c in plies.columns] + [c for c in plies.columns if c not in (*ORDER, *KEY)]
     first, here = Window.unboundedPreceding, Window.currentRow
-    rows = (plies.withColumn("_span", F.floor(F.col("ply") / SPAN_PLIES))
-            .repartition(*SPAN).distinct())
+    # With the same nulls left out for both uses of the rows, Spark shuffles the plies only once.
+    span = F.coalesce(F.floor(F.col("ply") / SPAN_PLIES), F.lit(NO_PLY))
+    rows = plies.dropna(subset=KEY).withColumn("_span", span).repartition(*SPAN).distinct()
     by_row = Window.partitionBy(*SPAN).orderBy(*order)
     by_ply = Window.partitionBy(*SPAN).orderBy("ply")
     rows = rows.withColumn("new_ply", ~F.lag("ply").over(by_row).eqNullSafe(F.col("ply")))
@@ -62,7 +65,7 @@ def with_history(plies: DataFrame, games: DataFrame, keep_orphans: bool,
         return F.coalesce(F.col(name), F.lit(0))
 
     # The plies are sorted by span already, and a merge join leaves them where they are.
-    joined = rows.withColumns(running(-1, -1)).join(before.hint("merge"), SPAN)
+    joined = rows.withColumns(running(-1, -1)).join(before.hint("merge"), SPAN).where("ply IS NOT NULL")
     return joined.withColumns(
         {n: F.coalesce(F.col(n), F.col(f"_{n}")) for n in latest}
         | {n: zero(n) + zero(f"_{n}") for n in sums}

@@ -75,3 +75,9 @@ def test_plies_stay_in_place_when_few_ids_are_shared(spark, data_dir):
     with _settings(spark, spark_sql_autoBroadcastJoinThreshold="8k"):
         plan = _plan(operations.game_key_conflicts(spark, os.path.join(data_dir, "sf0.1")))
     assert re.search("BroadcastHashJoin .*LeftSemi", plan) and not re.search("SortMergeJoin .*LeftSemi", plan)
+
+
+def test_history_shuffles_plies_once(spark, data_dir):
+    with _settings(spark, spark_sql_adaptive_enabled="false"):
+        plan = _plan(reports.tricky_positions(spark, os.path.join(data_dir, "sf0.01")))
+    assert "ReusedExchange" in plan
