@@ -62,7 +62,8 @@ def read_pgn_files(spark: SparkSession, paths: list[str]) -> DataFrame:
         Window.unboundedPreceding, -1)
     offsets = blocks.select("_path", "_block",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, ["_path", "_block"])
+    # One row per block, so the lines stay in the task that read them.
+    return (local.join(F.broadcast(offsets), ["_path", "_block"])
             .select("_path", "landed_at", (F.col("_offset") + F.col("_local")).alias("line_no"),
                     "line"))
 
@@ -79,7 +80,7 @@ def lines_from_sources(spark: SparkSession, sources: DataFrame) -> DataFrame:
     lines = read_pgn_files(spark, paths)
     keyed = src.select("corpus_id", _plain_path(F.col("source_uri")).alias("_key"))
     return (lines.withColumn("_key", _plain_path(F.col("_path")))
-            .join(keyed, "_key")
+            .join(F.broadcast(keyed), "_key")
             .select(F.regexp_replace(F.regexp_extract("_key", r"([^/]+)$", 1),
                                      COMPRESSED_SUFFIX, "").alias("file_name"),
                     "line_no", "corpus_id", "landed_at", "line"))

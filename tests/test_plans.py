@@ -10,6 +10,7 @@ from contextlib import contextmanager
 import pytest
 
 from kibitz.plans import analyses, analysis_job, operations, reports
+from kibitz.sources import archives
 
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas",
                 "PythonUDF")
@@ -81,3 +82,11 @@ def test_history_shuffles_plies_once(spark, data_dir):
     with _settings(spark, spark_sql_adaptive_enabled="false"):
         plan = _plan(reports.tricky_positions(spark, os.path.join(data_dir, "sf0.01")))
     assert "ReusedExchange" in plan
+
+
+def test_lines_of_archives_stay_where_they_are_read(spark, scratch_dir):
+    with open(f"{scratch_dir}/a.pgn", "w") as out:
+        out.write("1. e4 *\n")
+    sources = spark.createDataFrame([("c", f"{scratch_dir}/a.pgn")], "corpus_id string, source_uri string")
+    with _settings(spark, spark_sql_autoBroadcastJoinThreshold="-1"):
+        assert "SortMergeJoin" not in _plan(archives.lines_from_sources(spark, sources))
