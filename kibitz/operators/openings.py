@@ -9,6 +9,7 @@ from kibitz.functions import fen as fenf
 from kibitz.operators.keys import SLICED_KEY, attach_games, join_lookup, unique_games
 from kibitz.operators.replay import replay_positions
 from kibitz.schemas import KEY
+from kibitz.session import stored
 
 BOOK_PLIES = 12
 OPENING = ["eco", "opening_name"]
@@ -47,8 +48,9 @@ def found_openings(games: DataFrame, plies: DataFrame) -> DataFrame:
 
     Ids shared by different games are left out.
     """
-    positions = attach_games(book_positions(plies, games), games, keep_orphans=False, game_columns=OPENING,
-                             spread=["normalized_fen"])
+    # Both sides of the search read them, and replaying games takes long.
+    positions = stored(attach_games(book_positions(plies, games), games, keep_orphans=False, game_columns=OPENING,
+                                    spread=["normalized_fen"]))
     unnamed = positions.where(is_unnamed()).select(*KEY, "ply", "normalized_fen")
     # The first positions stand in very many games.
     hits = join_lookup(unnamed, opening_index(positions), ["normalized_fen"])

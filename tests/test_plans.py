@@ -9,8 +9,9 @@ from contextlib import contextmanager
 
 import pytest
 
+from kibitz.operators import openings
 from kibitz.plans import analyses, analysis_job, operations, reports
-from kibitz.sources import archives
+from kibitz.sources import archives, tables
 
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas",
                 "PythonUDF")
@@ -90,3 +91,9 @@ def test_lines_of_archives_stay_where_they_are_read(spark, scratch_dir):
     sources = spark.createDataFrame([("c", f"{scratch_dir}/a.pgn")], "corpus_id string, source_uri string")
     with _settings(spark, spark_sql_autoBroadcastJoinThreshold="-1"):
         assert "SortMergeJoin" not in _plan(archives.lines_from_sources(spark, sources))
+
+
+def test_games_are_replayed_once_for_their_openings(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    # The positions are stored before they are read from both sides.
+    assert "MapInPandas" not in _plan(openings.found_openings(tables.games(spark, root), tables.plies(spark, root)))
