@@ -110,6 +110,17 @@ def game_fingerprints(games: DataFrame, plies: DataFrame) -> DataFrame:
     return added_up(rows, KEY, FINGERPRINT)
 
 
+def rows_of_games(rows: DataFrame, games: DataFrame) -> DataFrame:
+    """The rows whose game is in ``games``.
+
+    Hashes of the games are small, so Spark can mostly send them to the rows instead of moving all
+    rows.  The few that pass by chance go in the second join.
+    """
+    mark = F.xxhash64(*KEY)
+    near = rows.withColumn("_mark", mark).join(games.select(mark.alias("_mark")), "_mark", "left_semi")
+    return near.drop("_mark").join(games, KEY, "left_semi")
+
+
 def report_rows(name: str, sums: DataFrame) -> DataFrame:
     """The report itself, from the sums of its documents."""
     report = REPORTS[name]
@@ -118,7 +129,7 @@ def report_rows(name: str, sums: DataFrame) -> DataFrame:
 
 
 def changed_documents(name: str, stored: DataFrame, delta: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """Documents that differ once ``delta`` is added to the ``stored`` sums.
+    """Documents that differ once ``delta`` is added to the ``stored`` sums, which may have several rows per document.
 
     Per document: corpus, report, item, opening name ('' outside openings), whether it was added,
     removed or changed, its size before and after, and its new columns as JSON (null if removed).
@@ -126,12 +137,12 @@ def changed_documents(name: str, stored: DataFrame, delta: DataFrame, tolerance:
     """
     report = REPORTS[name]
     mark = F.xxhash64(*report.keys)
-    # Only documents that the delta touches are grouped.
-    touched = stored.withColumn("_mark", mark).join(delta.select(mark.alias("_mark")), "_mark", "left_semi")
-    both = touched.drop("_mark").withColumn("_new", F.lit(False)).unionByName(delta.withColumn("_new", F.lit(True)))
+    both = (stored.select(*report.keys, *report.measures, F.lit(False).alias("_new"))
+            .unionByName(delta.select(*report.keys, *report.measures, F.lit(True).alias("_new"))))
     sums = both.groupBy(*report.keys).agg(
+        F.max("_new").alias("_touched"),
         *(F.coalesce(F.sum(F.when(~F.col("_new"), F.col(m))), F.lit(0)).alias(f"_old_{m}") for m in report.measures),
-        *(F.sum(m).alias(f"_new_{m}") for m in report.measures))
+        *(F.sum(m).alias(f"_new_{m}") for m in report.measures)).where("_touched")
     old, new = (report.columns({m: F.col(f"_{age}_{m}") for m in report.measures}) for age in ("old", "new"))
     differs = F.lit(False)
     for column in old:

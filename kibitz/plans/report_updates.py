@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructType
 
 from kibitz.operators import increments as inc
 from kibitz.schemas import KEY
+from kibitz.session import stored
 
 Tables = tuple[DataFrame, DataFrame]
 
@@ -27,12 +28,16 @@ def _versions(spark: SparkSession, store: str) -> list[str]:
     return [r.version for r in spark.read.schema("version string").parquet(f"{store}/versions").collect()]
 
 
-def _stored_sums(spark: SparkSession, store: str, name: str, schema: StructType, versions: list[str]) -> DataFrame:
+def _stored_rows(spark: SparkSession, store: str, name: str, schema: StructType, versions: list[str]) -> DataFrame:
     if not versions:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{store}/{name}/{v}" for v in versions))
+
+
+def _stored_sums(spark: SparkSession, store: str, name: str, schema: StructType, versions: list[str]) -> DataFrame:
     keys = [f.name for f in schema if f.dataType == StringType()]
-    rows = spark.read.schema(schema).parquet(*(f"{store}/{name}/{v}" for v in versions))
-    return inc.added_up(rows, keys, [f.name for f in schema if f.name not in keys])
+    return inc.added_up(_stored_rows(spark, store, name, schema, versions), keys,
+                        [f.name for f in schema if f.name not in keys])
 
 
 def read_report(spark: SparkSession, store: str, name: str) -> DataFrame:
@@ -41,7 +46,10 @@ def read_report(spark: SparkSession, store: str, name: str) -> DataFrame:
 
 
 def create_reports(spark: SparkSession, store: str, games: DataFrame, plies: DataFrame) -> DataFrame:
-    """Store the reports of two tables in the new folder ``store``; returns all documents as added."""
+    """Store the reports of two tables in the new folder ``store``; returns all documents as added.
+
+    They are made from the stored sums when they are read, and not stored a second time.
+    """
     return _add_version(spark, store, (games, plies), None, [])
 
 
@@ -68,7 +76,8 @@ def _add_version(spark: SparkSession, store: str, tables: Tables, earlier: Table
     changed = kept(inc.difference(inc.game_fingerprints(*tables), known, KEY, inc.FINGERPRINT), "games")
 
     def only_changed(pair: Tables) -> Tables:
-        return tuple(table.join(changed, KEY, "left_semi") for table in pair)
+        # Every report reads them, so they are picked once.
+        return tuple(stored(inc.rows_of_games(table, changed)) for table in pair)
 
     if earlier is not None:
         tables, earlier = only_changed(tables), only_changed(earlier)
@@ -81,9 +90,11 @@ def _add_version(spark: SparkSession, store: str, tables: Tables, earlier: Table
         if earlier is not None:
             delta = inc.difference(delta, inc.report_sums(name, *earlier), report.keys, report.measures)
         delta = kept(delta, name)
-        found = inc.changed_documents(name, _stored_sums(spark, store, name, report.schema, versions), delta)
+        found = inc.changed_documents(name, _stored_rows(spark, store, name, report.schema, versions), delta)
         documents = found if documents is None else documents.unionByName(found)
-    documents.write.parquet(f"{store}/changes/{version}")
+    if earlier is not None:
+        documents.write.parquet(f"{store}/changes/{version}")
+        documents = spark.read.schema(CHANGES).parquet(f"{store}/changes/{version}")
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode(
         "append" if versions else "error").parquet(f"{store}/versions")
-    return spark.read.schema(CHANGES).parquet(f"{store}/changes/{version}")
+    return documents

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 
@@ -42,6 +43,7 @@ def test_updates(spark, scratch_dir):
             assert sorted(read_report(spark, store, name).collect()) == sorted(report.collect()), name
 
     assert {r.change for r in create_reports(spark, store, *before).collect()} == {"added"}
+    assert not os.path.exists(f"{store}/changes"), "all new documents are stored twice"
     check(*before)
     # A stopped update: its sums are there, but not noted.
     spark.createDataFrame([("a", "C20", "King's Pawn", 9, 9, 0, 0)],
